@@ -20,6 +20,7 @@ from ..functions.cleaning import (
 )
 from ..functions.geo import geometry_parts, geometry_type, signed_ring_area
 from ..operators.ranking import first_per_key
+from .sqltext import CURRENT_CTE, DISTINCT_REVIEWS_CTE, LATEST_CTE, PRICE_SQL, RINGS_CTE, SHAPES_CTE
 
 
 def latest_scrapes(listings: DataFrame) -> DataFrame:
@@ -133,3 +134,45 @@ def neighbourhood_rings(neighbourhoods: DataFrame) -> DataFrame:
         F.abs(area).alias("area"),
         (area < 0).alias("clockwise"),
     )
+
+
+# Reference SQL (DuckDB) stating each result over the raw tables.
+
+INGEST_LISTINGS_SQL = f"WITH {CURRENT_CTE}\nSELECT * FROM current_listings"
+
+LISTINGS_UPSERT_SQL = f"WITH {LATEST_CTE}\nSELECT * FROM latest"
+
+INGEST_REVIEWS_SQL = f"WITH {DISTINCT_REVIEWS_CTE}\nSELECT * FROM distinct_reviews"
+
+INGEST_CALENDAR_SQL = f"""
+SELECT listing_id, date,
+    max(CASE available WHEN 'f' THEN true WHEN 't' THEN false END) AS booked,
+    max({PRICE_SQL.format(col='price')}) AS price
+FROM calendar GROUP BY listing_id, date"""
+
+INGEST_LABELS_SQL = """
+SELECT l.id, l.neighbourhood, l.neighbourhood = '' AS blank,
+    l.id IN (SELECT id FROM listings) AS known
+FROM neighbourhood_labels l"""
+
+INGEST_NEIGHBOURHOODS_SQL = f"""WITH {SHAPES_CTE}
+SELECT feature_idx, neighbourhood, neighbourhood_group, geometry_type,
+    CAST(len(parts) AS INT) AS parts,
+    CAST(list_sum(list_transform(parts, lambda p: len(p))) AS INT) AS rings,
+    CAST(list_sum(list_transform(parts, lambda p: list_sum(list_transform(p, lambda r: len(r))))) AS INT) AS positions,
+    list_min(list_transform(flatten(flatten(parts)), lambda q: q[1])) AS min_lon,
+    list_min(list_transform(flatten(flatten(parts)), lambda q: q[2])) AS min_lat,
+    list_max(list_transform(flatten(flatten(parts)), lambda q: q[1])) AS max_lon,
+    list_max(list_transform(flatten(flatten(parts)), lambda q: q[2])) AS max_lat
+FROM shapes"""
+
+NEIGHBOURHOOD_RINGS_SQL = f"""WITH {RINGS_CTE},
+areas AS (
+    SELECT *, list_sum(list_transform(generate_series(1, len(positions)), lambda i:
+        positions[i][1] * positions[i % len(positions) + 1][2]
+        - positions[i % len(positions) + 1][1] * positions[i][2])) / 2 AS signed_area
+    FROM ring_rows
+)
+SELECT feature_idx, CAST(part AS INT) AS part, CAST(ring AS INT) AS ring, ring > 0 AS hole,
+    CAST(len(positions) AS INT) AS positions, abs(signed_area) AS area, signed_area < 0 AS clockwise
+FROM areas"""

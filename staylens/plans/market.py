@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_decimal, round_ratio
+from .sqltext import CURRENT_CTE, cents, half_up_hundredths
 
 # Share of stays that leave a review, and nights per stay: the demand model's
 # assumptions for turning review rates into booked nights.
@@ -129,3 +130,58 @@ def host_listing_count_mismatch(listings: DataFrame) -> DataFrame:
     return _host_rollup(listings).where(
         F.col("declared").isNull() | (F.col("declared") != F.col("listings"))
     ).select("host_id", "listings", "declared")
+
+
+# Reference SQL (DuckDB) stating each result over the raw tables.
+
+CITY_COUNT_SQL = f"WITH {CURRENT_CTE}\nSELECT count(DISTINCT city) AS cities FROM current_listings WHERE length(city) > 0"
+
+CITY_NAMES_SQL = f"WITH {CURRENT_CTE}\nSELECT DISTINCT city FROM current_listings WHERE length(city) > 0"
+
+CITY_NAMES_INCLUDING_BLANK_SQL = f"WITH {CURRENT_CTE}\nSELECT DISTINCT city FROM current_listings"
+
+AVG_PRICE_BY_CITY_SQL = f"""WITH {CURRENT_CTE}
+SELECT city, {half_up_hundredths(cents('sum(price)'), 'count(price)')} AS avg_price
+FROM current_listings WHERE price > 0 GROUP BY city ORDER BY sum(price) / count(price) DESC"""
+
+AVG_PRICE_BY_CITY_INCLUDING_ZERO_SQL = f"""WITH {CURRENT_CTE}
+SELECT city, {half_up_hundredths(cents('sum(price)'), 'count(price)')} AS avg_price
+FROM current_listings WHERE price IS NOT NULL GROUP BY city"""
+
+AVG_PRICE_BY_CITY_ROOM_SQL = f"""WITH {CURRENT_CTE}
+SELECT city, room_type, CAST(sum(price) AS DOUBLE) / count(price) AS avg_price
+FROM current_listings WHERE price > 0 GROUP BY city, room_type"""
+
+AVG_REVIEWS_BY_CITY_SQL = f"""WITH {CURRENT_CTE}
+SELECT city, {half_up_hundredths(cents('sum(reviews_per_month)'), 'count(reviews_per_month)')} AS avg_reviews
+FROM current_listings GROUP BY city"""
+
+# nights in hundredths = rate hundredths x 12 x 3 / 0.7 = rate hundredths x 360 / 7
+NIGHTS_BOOKED_BY_CITY_SQL = f"""WITH {CURRENT_CTE}
+SELECT city, {half_up_hundredths(cents('sum(reviews_per_month)') + ' * 360', '7')} AS nights_per_year
+FROM current_listings GROUP BY city"""
+
+# spend in hundredths = rates x 360 / 7 x (price sum / priced) / 100 = rates x prices x 18 / (35 x priced)
+ANNUAL_SPEND_BY_CITY_SQL = f"""WITH {CURRENT_CTE}
+SELECT city, {half_up_hundredths(cents('sum(reviews_per_month)') + ' * ' + cents('sum(price)') + ' * 18', '35 * count(price)')} AS spend_per_year
+FROM current_listings GROUP BY city"""
+
+LISTINGS_PER_HOST_SQL = f"""WITH {CURRENT_CTE}
+SELECT {half_up_hundredths('100 * count(id)', 'count(DISTINCT host_id)')} AS listings_per_host FROM current_listings"""
+
+HOSTS_CTE = CURRENT_CTE + """,
+hosts AS (
+    SELECT host_id, count(id) AS listings, max(host_listings_count) AS declared
+    FROM current_listings GROUP BY host_id
+)"""
+
+MULTI_LISTING_HOST_PCT_SQL = f"""WITH {HOSTS_CTE}
+SELECT {half_up_hundredths('10000 * count_if(declared > 1)', 'count(*)')} AS percentage FROM hosts"""
+
+MULTI_LISTING_HOST_PCT_BY_ROWS_SQL = f"""WITH {HOSTS_CTE}
+SELECT {half_up_hundredths('10000 * count_if(listings >= 2)', 'count(*)')} AS percentage FROM hosts"""
+
+MULTI_LISTING_HOSTS_SQL = f"WITH {HOSTS_CTE}\nSELECT host_id, declared FROM hosts WHERE declared > 1"
+
+HOST_LISTING_COUNT_MISMATCH_SQL = f"""WITH {HOSTS_CTE}
+SELECT host_id, listings, declared FROM hosts WHERE declared IS NULL OR declared <> listings"""

@@ -16,6 +16,7 @@ from ..operators.ranking import first_per_key
 from ..operators.spatial import DEFAULT_CELL_DEG, points_in_polygons
 from .ingest import neighbourhood_shapes
 from .market import NIGHTS_PER_STAY, REVIEW_RATE, nights_numerator
+from .sqltext import ASSIGNMENT_CTE, cents, half_up_hundredths
 
 
 def placed_listings(listings: DataFrame) -> DataFrame:
@@ -115,3 +116,53 @@ def neighbourhood_demand(listings: DataFrame, assignments: DataFrame, review_rat
         round_ratio(nights, exact_decimal(review_rate)).alias("nights_per_year"),
         round_ratio(nights * F.col("_price_sum"), exact_decimal(review_rate) * F.col("_priced")).alias("spend_per_year"),
     )
+
+
+# Reference SQL (DuckDB) stating each result over the raw tables, by brute
+# force over every listing and every polygon edge.
+
+ASSIGN_NEIGHBOURHOOD_SQL = f"WITH {ASSIGNMENT_CTE}\nSELECT * FROM assignments"
+
+LISTING_POLYGON_HITS_SQL = f"WITH {ASSIGNMENT_CTE}\nSELECT id, feature_idx, neighbourhood FROM hits"
+
+UNASSIGNED_LISTINGS_SQL = f"""WITH {ASSIGNMENT_CTE}
+SELECT id, latitude, longitude FROM placed WHERE id NOT IN (SELECT id FROM hits)"""
+
+COMPARISON_CTE = ASSIGNMENT_CTE + """,
+comparison AS (
+    SELECT l.id, l.neighbourhood AS label, a.neighbourhood AS assigned,
+        CASE WHEN a.neighbourhood = l.neighbourhood THEN 'match'
+             WHEN a.neighbourhood IS NOT NULL AND l.neighbourhood = '' THEN 'new'
+             WHEN a.neighbourhood IS NOT NULL THEN 'mismatch'
+             ELSE 'unassigned' END AS outcome
+    FROM neighbourhood_labels l LEFT JOIN assignments a ON a.id = l.id
+    WHERE l.id IN (SELECT id FROM current_listings)
+)"""
+
+LABEL_ASSIGNMENT_COMPARISON_SQL = f"WITH {COMPARISON_CTE}\nSELECT * FROM comparison"
+
+ASSIGNMENT_ACCURACY_SQL = f"""WITH {COMPARISON_CTE}
+SELECT count(*) AS total,
+    count(DISTINCT CASE WHEN assigned IS NOT NULL THEN id END) AS assigned,
+    count_if(assigned = label) AS matched,
+    CAST(100 * count_if(assigned = label) // NULLIF(count(*), 0) AS INT) AS match_pct,
+    count_if(assigned IS NOT NULL AND label = '') AS newly_labelled
+FROM comparison"""
+
+AMENITIES_BY_NEIGHBOURHOOD_SQL = f"""WITH {ASSIGNMENT_CTE},
+tokens AS (
+    SELECT a.neighbourhood, unnest(l.amenities) AS amenity
+    FROM assignments a JOIN current_listings l USING (id)
+)
+SELECT neighbourhood, list_sort(list(DISTINCT amenity)) AS amenities FROM tokens GROUP BY neighbourhood"""
+
+AVG_PRICE_BY_NEIGHBOURHOOD_SQL = f"""WITH {ASSIGNMENT_CTE}
+SELECT a.feature_idx, any_value(a.neighbourhood) AS neighbourhood, count(*) AS listings,
+    {half_up_hundredths(cents('sum(l.price)'), 'count(*)')} AS avg_price
+FROM assignments a JOIN current_listings l USING (id) WHERE l.price > 0 GROUP BY a.feature_idx"""
+
+NEIGHBOURHOOD_DEMAND_SQL = f"""WITH {ASSIGNMENT_CTE}
+SELECT a.feature_idx,
+    {half_up_hundredths(cents('sum(l.reviews_per_month)') + ' * 360', '7')} AS nights_per_year,
+    {half_up_hundredths(cents('sum(l.reviews_per_month)') + ' * ' + cents('sum(l.price)') + ' * 18', '35 * count(l.price)')} AS spend_per_year
+FROM assignments a JOIN current_listings l USING (id) GROUP BY a.feature_idx"""

@@ -21,6 +21,7 @@ from ..functions.numeric import exact_decimal
 from ..operators.proximity import with_home_cell, with_nearby_cells
 from ..operators.ranking import top_n_per_group
 from .income import booked_listings_on_date
+from .sqltext import CURRENT_CTE, HAVERSINE_SQL
 
 MAP_COLUMNS = ["id", "name", "price", "beds", "square_feet", "latitude", "longitude"]
 
@@ -173,3 +174,67 @@ def alternatives_for_all_listings(listings: DataFrame, x_percent: float = 10, ra
         F.col("a_id").alias("anchor_id"), F.col("id").alias("listing_id"), F.col("rank").cast("int").alias("rank"),
         "common_amenities", "distance",
     )
+
+
+# Reference SQL (DuckDB) for the default search: anchor 100003, 10 percent,
+# 2 km, 20 results, date 2016-12-15; and 10 percent, 1 km, 5 results for all.
+
+def _candidates_cte(exclude_self: bool = True, free_on: str | None = None) -> str:
+    distance = HAVERSINE_SQL.format(lat1="a.latitude", lon1="a.longitude", lat2="c.latitude", lon2="c.longitude")
+    self_test = "AND c.id <> a.id" if exclude_self else ""
+    date_test = (
+        f"AND c.id NOT IN (SELECT listing_id FROM calendar WHERE date = DATE '{free_on}' AND available = 'f')"
+        if free_on else ""
+    )
+    return CURRENT_CTE + f""",
+anchor AS (SELECT * FROM current_listings WHERE id = 100003),
+measured AS (
+    SELECT c.id, c.name, c.price, c.beds, c.square_feet, c.latitude, c.longitude, {distance} AS distance,
+        CAST(coalesce(len(list_intersect(c.amenities, a.amenities)), 0) AS INT) AS common_amenities
+    FROM current_listings c, anchor a
+    WHERE c.room_type = a.room_type AND c.price IS NOT NULL AND c.price * 100 <= a.price * 110
+        AND c.latitude IS NOT NULL AND c.longitude IS NOT NULL {self_test} {date_test}
+),
+candidates AS (SELECT * FROM measured WHERE distance <= 2)"""
+
+
+def _top_sql(exclude_self: bool = True, free_on: str | None = None) -> str:
+    return f"""WITH {_candidates_cte(exclude_self, free_on)}
+SELECT id AS listing_id, name AS listing_name, common_amenities, distance, price,
+    CAST(row_number() OVER (ORDER BY common_amenities DESC, distance, id) AS INT) AS rank
+FROM candidates QUALIFY rank <= 20"""
+
+
+ALTERNATIVE_LISTINGS_SQL = _top_sql()
+
+ALTERNATIVE_LISTINGS_INCLUDING_ANCHOR_SQL = _top_sql(exclude_self=False)
+
+ALTERNATIVE_LISTINGS_AVAILABLE_ON_DATE_SQL = _top_sql(free_on="2016-12-15")
+
+ALTERNATIVES_MAP_EXTRACT_SQL = f"""WITH {_candidates_cte()}
+SELECT id, name, price, beds, square_feet, latitude, longitude FROM candidates"""
+
+ANCHOR_MAP_EXTRACT_SQL = f"""WITH {CURRENT_CTE}
+SELECT id, name, price, beds, square_feet, latitude, longitude FROM current_listings WHERE id = 100003"""
+
+LISTING_DISTANCES_FROM_ANCHOR_SQL = f"""WITH {CURRENT_CTE},
+anchor AS (SELECT * FROM current_listings WHERE id = 100003)
+SELECT c.id, {HAVERSINE_SQL.format(lat1="a.latitude", lon1="a.longitude", lat2="c.latitude", lon2="c.longitude")} AS distance
+FROM current_listings c, anchor a
+WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL AND a.latitude IS NOT NULL AND a.longitude IS NOT NULL"""
+
+ALTERNATIVES_FOR_ALL_LISTINGS_SQL = f"""WITH {CURRENT_CTE},
+usable AS (
+    SELECT * FROM current_listings WHERE price IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+),
+pairs AS (
+    SELECT a.id AS anchor_id, c.id AS listing_id,
+        {HAVERSINE_SQL.format(lat1="a.latitude", lon1="a.longitude", lat2="c.latitude", lon2="c.longitude")} AS distance,
+        CAST(coalesce(len(list_intersect(c.amenities, a.amenities)), 0) AS INT) AS common_amenities
+    FROM usable a JOIN usable c ON c.room_type = a.room_type AND c.id <> a.id AND c.price * 100 <= a.price * 110
+)
+SELECT anchor_id, listing_id, rank, common_amenities, distance FROM (
+    SELECT *, CAST(row_number() OVER (
+        PARTITION BY anchor_id ORDER BY common_amenities DESC, distance, listing_id) AS INT) AS rank
+    FROM pairs WHERE distance <= 1
+) WHERE rank <= 5"""
