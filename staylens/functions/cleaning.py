@@ -51,7 +51,7 @@ def amenity_tokens(amenities: Column) -> Column:
     """
     pieces = F.split(F.lower(amenities), ",")
     cleaned = F.transform(pieces, lambda t: F.trim(F.regexp_replace(t, ASCII_PUNCTUATION, "")))
-    return F.array_sort(F.array_distinct(F.filter(cleaned, lambda t: t != "")))
+    return F.sort_array(F.array_distinct(F.filter(cleaned, lambda t: t != "")))
 
 
 def usable_coordinates(latitude: Column, longitude: Column) -> Column:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import sys
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ from .sources.delimited import read_report, write_report
 from .sources.tables import RentalTables
 from .sources.workspace import fresh_folder
 
+# Reports written concurrently by rental_reports_run.
+REPORT_WRITERS = 4
+
 MAP_SCHEMA = StructType([StructField("listings_id", LongType()), StructField("neighbourhood", StringType())])
 
 
@@ -60,14 +64,18 @@ def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None)
         ("top_reviewers_by_city", "5a.csv", guests.top_reviewers_by_city(reviews, current), ["city"]),
         ("top_spending_guest", "5b.csv", guests.top_spending_guest(reviews, current), None),
     ]
-    written = []
-    for name, file_name, df, order in reports:
+
+    def write_one(report: tuple) -> tuple[str, str, int]:
+        name, file_name, df, order = report
         path = f"{out}/{file_name}"
         write_report(df, path, order=order)
-        rows = read_report(spark, path, df.schema).count() if df.schema.fields else 0
-        written.append((name, file_name, rows))
-    schema = "report string, file string, rows bigint"
-    return spark.createDataFrame(written, schema)
+        return name, file_name, read_report(spark, path, df.schema).count()
+
+    # The reports are small and independent: submitting them from several
+    # threads lets the scheduler run their jobs side by side.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        written = list(pool.map(write_one, reports))
+    return spark.createDataFrame(written, "report string, file string, rows bigint")
 
 
 def _write_map(assignments: DataFrame, path: str) -> None:

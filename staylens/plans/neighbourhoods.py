@@ -87,7 +87,7 @@ def amenities_by_neighbourhood(listings: DataFrame, assignments: DataFrame) -> D
     """
     tokens = listings.select("id", F.explode("amenities").alias("amenity"))
     named = assignments.select("id", "neighbourhood").join(tokens, "id").select("neighbourhood", "amenity").distinct()
-    return named.groupBy("neighbourhood").agg(F.array_sort(F.collect_list("amenity")).alias("amenities"))
+    return named.groupBy("neighbourhood").agg(F.sort_array(F.collect_list("amenity")).alias("amenities"))
 
 
 def avg_price_by_neighbourhood(listings: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from .common import increment_writer, read_parquet_stream, run_until_caught_up,
 
 
 def count_booked_nights_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               max_files_per_trigger: int | None = 1) -> None:
+                               max_files_per_trigger: int | None = None) -> None:
     """Add each batch's newly booked nights per listing to ``table``.
 
     A night counts once, the first time any row marks it 'f'; repeats and
