@@ -55,7 +55,9 @@ def write_report(df: DataFrame, path: str, sep: str = ",", order: Sequence[str]
     """Write a small result as one delimited file with a header.
 
     Fails when ``path`` exists. Values holding the separator, quotes or line
-    breaks are quoted, with quotes doubled, so the file reads back unchanged.
+    breaks are quoted, with quotes doubled, so text reads back unchanged; NULL
+    is written as an empty field and a blank value as ``""``, and both read
+    back as NULL.
     """
     single = df.coalesce(1)
     if order:
