@@ -7,6 +7,8 @@ calendar to one row per listing and night.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +59,16 @@ def current_listings(listings: DataFrame) -> DataFrame:
     return typed_listings(latest_scrapes(listings))
 
 
-def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """One row per review id; rows sharing an id are identical copies."""
-    return reviews.dropDuplicates(["id"])
+def distinct_reviews(reviews: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per review id; rows sharing an id are identical copies.
+
+    With ``columns``, only the id and those columns are kept and the copies
+    collapse through a hash aggregate on the whole projected row, which
+    removes repeats map-side before the shuffle.
+    """
+    if columns is None:
+        return reviews.dropDuplicates(["id"])
+    return reviews.select("id", *[c for c in columns if c != "id"]).distinct()
 
 
 def typed_calendar(calendar: DataFrame) -> DataFrame:
