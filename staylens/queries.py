@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import jobs
-from .plans import amenities, guests, income, ingest, market, neighbourhoods, profile, quality, recommend
+from .plans import amenities, guests, income, ingest, market, neighbourhoods, occupancy, profile, quality, recommend
 from .sources.tables import RentalTables
 
 # Parameters of the recommender's default search.
@@ -193,6 +193,16 @@ def top_hosts_by_income(spark: SparkSession, folder: str) -> DataFrame:
     return income.top_hosts_by_income(ingest.current_listings(t.listings), t.calendar)
 
 
+def calendar_occupancy_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return occupancy.calendar_occupancy_by_city(t.calendar, ingest.current_listings(t.listings))
+
+
+def weekend_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return occupancy.weekend_price_premium(t.calendar, ingest.current_listings(t.listings))
+
+
 # Guests
 
 def reviewer_bookings_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,6 +378,8 @@ REFERENCE_SQL = {
     "listing_income": income.LISTING_INCOME_SQL,
     "host_income": income.HOST_INCOME_SQL,
     "top_hosts_by_income": income.TOP_HOSTS_BY_INCOME_SQL,
+    "calendar_occupancy_by_city": occupancy.CALENDAR_OCCUPANCY_BY_CITY_SQL,
+    "weekend_price_premium": occupancy.WEEKEND_PRICE_PREMIUM_SQL,
     "reviewer_bookings_by_city": guests.REVIEWER_BOOKINGS_BY_CITY_SQL,
     "top_reviewers_by_city": guests.TOP_REVIEWERS_BY_CITY_SQL,
     "guest_spend": guests.GUEST_SPEND_SQL,
