@@ -38,3 +38,16 @@ class RentalTables:
             labels=read_table(spark, folder, "neighbourhood_labels"),
             neighbourhoods=read_table(spark, folder, "neighbourhoods"),
         )
+
+    def register_views(self, typed: bool = True) -> None:
+        """Name the raw tables as temporary views for ad-hoc SQL, plus
+        ``current_listings`` (the typed newest scrapes) when ``typed``."""
+        self.listings.createOrReplaceTempView("listings")
+        self.reviews.createOrReplaceTempView("reviews")
+        self.calendar.createOrReplaceTempView("calendar")
+        self.labels.createOrReplaceTempView("neighbourhood_labels")
+        self.neighbourhoods.createOrReplaceTempView("neighbourhoods")
+        if typed:
+            from ..plans.ingest import current_listings
+
+            current_listings(self.listings).createOrReplaceTempView("current_listings")

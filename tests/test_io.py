@@ -62,3 +62,36 @@ def test_geojson_polygon_and_multipolygon(spark):
     assert (rows[0].parts, rows[0].rings, rows[0].positions) == (1, 2, 8)
     assert (rows[1].parts, rows[1].rings, rows[1].positions, rows[1].max_lat) == (2, 2, 8, 7.0)
     assert rows[2].parts is None or rows[2].parts == -1
+
+
+def test_geojson_collection_reader(spark, scratch_dir):
+    from staylens.sources.geojson import read_geojson_features
+
+    # A made-up two-feature collection: a polygon with a hole and a two-part multipolygon.
+    doc = {
+        "type": "FeatureCollection",
+        "features": [
+            {"type": "Feature", "properties": {"neighbourhood": "A", "neighbourhood_group": None},
+             "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [4, 0], [4, 4], [0, 0]], [[1, 0.5], [3, 0.5], [3, 2], [1, 0.5]]]}},
+            {"type": "Feature", "properties": {"neighbourhood": "B", "neighbourhood_group": "G"},
+             "geometry": {"type": "MultiPolygon", "coordinates": [[[[5, 0], [6, 0], [6, 1], [5, 0]]], [[[8, 8], [9, 8], [9, 9], [8, 8]]]]}},
+        ],
+    }
+    import json
+
+    path = fresh(scratch_dir, "geojson")
+    os.makedirs(path)
+    with open(os.path.join(path, "neighbourhoods.geojson"), "w", encoding="utf-8") as f:
+        json.dump(doc, f, indent=2)
+    features = read_geojson_features(spark, path)
+    rows = {r.feature_idx: r for r in neighbourhood_summary(features).collect()}
+    assert (rows[0].neighbourhood, rows[0].geometry_type, rows[0].rings, rows[0].positions) == ("A", "Polygon", 2, 8)
+    assert (rows[1].neighbourhood_group, rows[1].parts, rows[1].max_lon) == ("G", 2, 9.0)
+
+
+def test_views_for_sql(spark):
+    from fixture_data import fixture_tables
+
+    fixture_tables(spark).register_views()
+    assert spark.sql("SELECT count(*) FROM current_listings").first()[0] == 7
+    assert spark.sql("SELECT count(DISTINCT id) FROM listings").first()[0] == 7
