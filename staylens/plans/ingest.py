@@ -147,9 +147,9 @@ def neighbourhood_rings(neighbourhoods: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) stating each result over the raw tables.
 
-INGEST_LISTINGS_SQL = f"WITH {CURRENT_CTE}\nSELECT * FROM current_listings"
+INGEST_LISTINGS_SQL = f"WITH {CURRENT_CTE}\nSELECT * REPLACE (timezone('UTC', last_scraped) AS last_scraped) FROM current_listings"
 
-LISTINGS_UPSERT_SQL = f"WITH {LATEST_CTE}\nSELECT * FROM latest"
+LISTINGS_UPSERT_SQL = f"WITH {LATEST_CTE}\nSELECT * REPLACE (timezone('UTC', last_scraped) AS last_scraped) FROM latest"
 
 INGEST_REVIEWS_SQL = f"WITH {DISTINCT_REVIEWS_CTE}\nSELECT * FROM distinct_reviews"
 
