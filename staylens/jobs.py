@@ -78,6 +78,28 @@ def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None)
     return spark.createDataFrame(written, "report string, file string, rows bigint")
 
 
+# Reference SQL (DuckDB): one row per report with the row count of its query.
+_REPORT_SQL = [
+    ("column_distinct_counts", "2b.csv", profile.COLUMN_DISTINCT_COUNTS_SQL),
+    ("city_count", "2c_p1.csv", market.CITY_COUNT_SQL),
+    ("city_names", "2c_p2.csv", market.CITY_NAMES_SQL),
+    ("avg_price_by_city", "3a.csv", market.AVG_PRICE_BY_CITY_SQL),
+    ("avg_price_by_city_room", "3b.csv", market.AVG_PRICE_BY_CITY_ROOM_SQL),
+    ("avg_reviews_by_city", "3c.csv", market.AVG_REVIEWS_BY_CITY_SQL),
+    ("nights_booked_by_city", "3d.csv", market.NIGHTS_BOOKED_BY_CITY_SQL),
+    ("annual_spend_by_city", "3e.csv", market.ANNUAL_SPEND_BY_CITY_SQL),
+    ("listings_per_host", "4a.csv", market.LISTINGS_PER_HOST_SQL),
+    ("multi_listing_host_pct", "4b.csv", market.MULTI_LISTING_HOST_PCT_SQL),
+    ("top_hosts_by_income", "4c.csv", income.TOP_HOSTS_BY_INCOME_SQL),
+    ("top_reviewers_by_city", "5a.csv", guests.TOP_REVIEWERS_BY_CITY_SQL),
+    ("top_spending_guest", "5b.csv", guests.TOP_SPENDING_GUEST_SQL),
+]
+RENTAL_REPORTS_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, '{file_name}' AS file, (SELECT count(*) FROM ({sql})) AS rows"
+    for name, file_name, sql in _REPORT_SQL
+)
+
+
 def _write_map(assignments: DataFrame, path: str) -> None:
     write_report(assignments.selectExpr("id AS listings_id", "neighbourhood"), path)
 

@@ -403,6 +403,7 @@ REFERENCE_SQL = {
     "anchor_map_extract": recommend.ANCHOR_MAP_EXTRACT_SQL,
     "listing_distances_from_anchor": recommend.LISTING_DISTANCES_FROM_ANCHOR_SQL,
     "alternatives_for_all_listings": recommend.ALTERNATIVES_FOR_ALL_LISTINGS_SQL,
+    "rental_reports_run": jobs.RENTAL_REPORTS_RUN_SQL,
     "neighbourhood_assignment_run": neighbourhoods.ASSIGNMENT_ACCURACY_SQL,
     "amenities_by_neighbourhood_run": neighbourhoods.AMENITIES_BY_NEIGHBOURHOOD_SQL,
     "alternatives_run": recommend.ALTERNATIVE_LISTINGS_AVAILABLE_ON_DATE_SQL,
