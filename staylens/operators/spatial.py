@@ -42,19 +42,20 @@ def polygon_cells(shapes: DataFrame, cell_deg: float = DEFAULT_CELL_DEG) -> Data
         grid_index(F.array_min(heights), cell_deg).alias("_y0"),
         grid_index(F.array_max(heights), cell_deg).alias("_y1"),
     )
-    cells = boxed.select(
-        *carried, "edges",
-        F.explode(F.sequence("_x0", "_x1")).alias("cell_x"),
-        "_y0", "_y1",
-    ).select(*carried, "edges", "cell_x", F.explode(F.sequence("_y0", "_y1")).alias("cell_y"))
-
-    def reaches(e: Column) -> Column:
+    # Cut by column first so each row copies only the edges spanning its
+    # column, then by row, keeping edges whose northern end reaches the row.
+    def spans_column(e: Column) -> Column:
         west = grid_index(F.least(e["lon1"], e["lon2"]), cell_deg)
         east = grid_index(F.greatest(e["lon1"], e["lon2"]), cell_deg)
-        north = grid_index(F.greatest(e["lat1"], e["lat2"]), cell_deg)
-        return (west <= F.col("cell_x")) & (east >= F.col("cell_x")) & (north >= F.col("cell_y"))
+        return (west <= F.col("cell_x")) & (east >= F.col("cell_x"))
+
+    def reaches_row(e: Column) -> Column:
+        return grid_index(F.greatest(e["lat1"], e["lat2"]), cell_deg) >= F.col("cell_y")
 
-    return cells.select(*carried, "cell_x", "cell_y", F.filter("edges", reaches).alias("edges"))
+    columns = boxed.select(*carried, "edges", "_y0", "_y1", F.explode(F.sequence("_x0", "_x1")).alias("cell_x"))
+    columns = columns.select(*carried, "cell_x", "_y0", "_y1", F.filter("edges", spans_column).alias("edges"))
+    cells = columns.select(*carried, "cell_x", "edges", F.explode(F.sequence("_y0", "_y1")).alias("cell_y"))
+    return cells.select(*carried, "cell_x", "cell_y", F.filter("edges", reaches_row).alias("edges"))
 
 
 def points_in_polygons(points: DataFrame, shapes: DataFrame, lon: str = "longitude", lat: str = "latitude",
