@@ -147,3 +147,19 @@ def test_profile_counts_blank_as_value(t):
     counts = as_dict(profile.column_distinct_counts(t.listings), "column", "distinct_values")
     assert counts["id"] == 7 and counts["city"] == 3 and counts["room_type"] == 3
     assert counts["price"] == 8 and counts["latitude"] == 5 and len(counts) == 15
+
+
+def test_anchor_without_coordinates_or_price(t, current):
+    assert recommend.alternative_listings(current, 5, 15, 2, 20).count() == 0
+    assert recommend.listing_distances_from_anchor(current, 5).count() == 0
+    anchor = recommend.anchor_map_extract(current, 5).first()
+    assert anchor.latitude is None and anchor.price == Decimal("50.00")
+    # A zero-priced anchor only finds free listings of its room type, and here there are none.
+    assert recommend.alternative_listings(current, 4, 15, 500, 20).count() == 0
+
+
+def test_all_anchor_alternatives_match_single_anchor_search(current):
+    every = {(r.anchor_id, r.listing_id): r.rank for r in recommend.alternatives_for_all_listings(current, 15, 2, 5).collect()}
+    for anchor in (1, 2, 6):
+        single = recommend.alternative_listings(current, anchor, 15, 2, 5).collect()
+        assert {(anchor, r.listing_id): r.rank for r in single} == {k: v for k, v in every.items() if k[0] == anchor}
