@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import TABLE_SCHEMAS
 
@@ -39,6 +40,26 @@ class RentalTables:
             neighbourhoods=read_table(spark, folder, "neighbourhoods"),
         )
 
+    def sampled(self, fraction: float, seed: int = 7) -> "RentalTables":
+        """A repeatable sample of whole listings across all tables.
+
+        Every table is filtered on its listing key with the same seeded key
+        hash, so a sampled listing keeps all its scrapes, reviews, nights and
+        labels and the joins between tables stay complete. Polygons are kept.
+        """
+        from ..functions.hashing import in_sample
+
+        def keep(df: DataFrame, key: str) -> DataFrame:
+            return df.where(in_sample(F.col(key), fraction, seed))
+
+        return RentalTables(
+            listings=keep(self.listings, "id"),
+            reviews=keep(self.reviews, "listing_id"),
+            calendar=keep(self.calendar, "listing_id"),
+            labels=keep(self.labels, "id"),
+            neighbourhoods=self.neighbourhoods,
+        )
+
     def register_views(self, typed: bool = True) -> None:
         """Name the raw tables as temporary views for ad-hoc SQL, plus
         ``current_listings`` (the typed newest scrapes) when ``typed``."""

@@ -94,3 +94,23 @@ def test_views_for_sql(spark):
     fixture_tables(spark).register_views()
     assert spark.sql("SELECT count(*) FROM current_listings").first()[0] == 7
     assert spark.sql("SELECT count(DISTINCT id) FROM listings").first()[0] == 7
+
+
+def test_listing_sample_keeps_tables_consistent(spark):
+    from pyspark.sql import functions as F
+
+    from conftest import tables
+    from staylens.sources.tables import RentalTables
+
+    full = RentalTables.read(spark, tables("sf0.01"))
+    part = full.sampled(0.3, seed=7)
+    ids = [r.id for r in part.listings.select("id").distinct().collect()]
+    assert 0 < len(ids) < full.listings.select("id").distinct().count()
+    kept = F.col("listing_id").isin(ids)
+    assert part.reviews.where(kept).count() == full.reviews.where(kept).count()
+    assert part.calendar.where(kept).count() == full.calendar.where(kept).count()
+    listed = full.listings.select(F.col("id").alias("listing_id"))
+    assert part.reviews.where(~kept).join(listed, "listing_id", "left_semi").count() == 0
+    assert {r.id for r in full.sampled(0.3, seed=7).listings.select("id").distinct().collect()} == set(ids)
+    assert full.sampled(1.0).listings.count() == full.listings.count()
+    assert full.sampled(0.0).listings.count() == 0
