@@ -177,19 +177,21 @@ def main(argv: Sequence[str]) -> int:
         print(__doc__)
         return 2
     job, folder, out, *rest = argv
-    spark = build_session(f"staylens-{job}")
-    if job == "reports":
-        result = rental_reports_run(spark, folder, out)
-    elif job == "neighbourhoods":
-        result = neighbourhood_assignment_run(spark, folder, out)
-    elif job == "amenities":
-        result = amenities_by_neighbourhood_run(spark, folder, out)
-    elif job == "alternatives":
-        result = alternatives_run(spark, folder, rest, out)
-    else:
+    runs = {
+        "reports": lambda s: rental_reports_run(s, folder, out),
+        "neighbourhoods": lambda s: neighbourhood_assignment_run(s, folder, out),
+        "amenities": lambda s: amenities_by_neighbourhood_run(s, folder, out),
+        "alternatives": lambda s: alternatives_run(s, folder, rest, out),
+    }
+    if job not in runs:
         print(__doc__)
         return 2
-    result.show(truncate=False)
+    spark = build_session(f"staylens-{job}")
+    try:
+        runs[job](spark).show(truncate=False)
+    except (recommend.UnknownListingError, ValueError) as error:
+        print(f"error: {error}", file=sys.stderr)
+        return 1
     return 0
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..sources.schemas import CALENDAR_RAW
 from .common import increment_writer, read_parquet_stream, run_until_caught_up, sum_increments
@@ -37,4 +38,4 @@ def count_booked_nights_stream(spark: SparkSession, source: str, table: str, che
 
 def booked_nights(spark: SparkSession, table: str) -> DataFrame:
     """Booked nights per listing over everything streamed so far."""
-    return sum_increments(spark, table, ["listing_id"], "nights")
+    return sum_increments(spark, table, StructType.fromDDL("listing_id bigint, nights bigint"), ["listing_id"], "nights")

@@ -54,3 +54,10 @@ def test_booked_nights_count_each_night_once(spark, scratch_dir):
     _arrive(spark, source, 2, [(1, n1, "f", None), (1, n2, "f", None), (2, n1, None, None)], CALENDAR_RAW)
     calendar_stream.count_booked_nights_stream(spark, f"{source}/*", table, checkpoint)
     assert {r.listing_id: r.nights for r in calendar_stream.booked_nights(spark, table).collect()} == {1: 2}
+
+
+def test_results_before_any_batch_are_empty(spark, scratch_dir):
+    missing = os.path.join(scratch_dir, f"never-written-{uuid.uuid4().hex}")
+    assert reviews_stream.ingested_reviews(spark, missing).count() == 0
+    assert reviews_stream.monthly_review_counts(spark, missing).count() == 0
+    assert calendar_stream.booked_nights(spark, missing).columns == ["listing_id", "nights"]
