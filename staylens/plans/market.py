@@ -176,10 +176,10 @@ hosts AS (
 )"""
 
 MULTI_LISTING_HOST_PCT_SQL = f"""WITH {HOSTS_CTE}
-SELECT {half_up_hundredths('10000 * count_if(declared > 1)', 'count(*)')} AS percentage FROM hosts"""
+SELECT {half_up_hundredths('10000 * count(CASE WHEN declared > 1 THEN 1 END)', 'count(*)')} AS percentage FROM hosts"""
 
 MULTI_LISTING_HOST_PCT_BY_ROWS_SQL = f"""WITH {HOSTS_CTE}
-SELECT {half_up_hundredths('10000 * count_if(listings >= 2)', 'count(*)')} AS percentage FROM hosts"""
+SELECT {half_up_hundredths('10000 * count(CASE WHEN listings >= 2 THEN 1 END)', 'count(*)')} AS percentage FROM hosts"""
 
 MULTI_LISTING_HOSTS_SQL = f"WITH {HOSTS_CTE}\nSELECT host_id, declared FROM hosts WHERE declared > 1"
 

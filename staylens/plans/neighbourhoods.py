@@ -144,9 +144,9 @@ LABEL_ASSIGNMENT_COMPARISON_SQL = f"WITH {COMPARISON_CTE}\nSELECT * FROM compari
 ASSIGNMENT_ACCURACY_SQL = f"""WITH {COMPARISON_CTE}
 SELECT count(*) AS total,
     count(DISTINCT CASE WHEN assigned IS NOT NULL THEN id END) AS assigned,
-    count_if(assigned = label) AS matched,
-    CAST(100 * count_if(assigned = label) // NULLIF(count(*), 0) AS INT) AS match_pct,
-    count_if(assigned IS NOT NULL AND label = '') AS newly_labelled
+    count(CASE WHEN assigned = label THEN 1 END) AS matched,
+    CAST(100 * count(CASE WHEN assigned = label THEN 1 END) // NULLIF(count(*), 0) AS INT) AS match_pct,
+    count(CASE WHEN assigned IS NOT NULL AND label = '' THEN 1 END) AS newly_labelled
 FROM comparison"""
 
 AMENITIES_BY_NEIGHBOURHOOD_SQL = f"""WITH {ASSIGNMENT_CTE},

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import jobs
-from .plans import amenities, guests, income, ingest, market, neighbourhoods, occupancy, profile, quality, recommend
+from .plans import amenities, guests, income, ingest, market, neighbourhoods, occupancy, portfolio, profile, quality, recommend
 from .sources.tables import RentalTables
 
 # Parameters of the recommender's default search.
@@ -117,6 +117,14 @@ def host_listing_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return market.host_listing_count_mismatch(_current(spark, folder))
 
 
+def host_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.host_portfolio(_current(spark, folder))
+
+
+def price_changes_by_rescrape(spark: SparkSession, folder: str) -> DataFrame:
+    return portfolio.price_changes_by_rescrape(_tables(spark, folder).listings)
+
+
 # Profiling and sampling
 
 def column_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,6 +372,8 @@ REFERENCE_SQL = {
     "ingest_neighbourhood_labels": ingest.INGEST_LABELS_SQL,
     "ingest_neighbourhoods": ingest.INGEST_NEIGHBOURHOODS_SQL,
     "neighbourhood_rings": ingest.NEIGHBOURHOOD_RINGS_SQL,
+    "host_portfolio": portfolio.HOST_PORTFOLIO_SQL,
+    "price_changes_by_rescrape": portfolio.PRICE_CHANGES_BY_RESCRAPE_SQL,
     "column_distinct_counts": profile.COLUMN_DISTINCT_COUNTS_SQL,
     "sample_listings": profile.SAMPLE_LISTINGS_SQL,
     "orphan_reviews": quality.ORPHAN_REVIEWS_SQL,
