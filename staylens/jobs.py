@@ -28,7 +28,7 @@ from .sources.tables import RentalTables
 from .sources.workspace import fresh_folder
 
 # Reports written concurrently by rental_reports_run.
-REPORT_WRITERS = 4
+REPORT_WRITERS = 8
 
 MAP_SCHEMA = StructType([StructField("listings_id", LongType()), StructField("neighbourhood", StringType())])
 
