@@ -141,8 +141,9 @@ def listing_distances_from_anchor(listings: DataFrame, anchor_id: int = 100003)
 
 
 def alternatives_for_all_listings(listings: DataFrame, x_percent: float = 10, radius_km: float = 1,
-                                  n: int = 5) -> DataFrame:
-    """Top-n alternatives of every listing with a price and usable coordinates.
+                                  n: int = 5, anchor_ids: DataFrame | None = None) -> DataFrame:
+    """Top-n alternatives of every listing with a price and usable coordinates,
+    or of the listings whose ``id`` appears in ``anchor_ids`` only.
 
     Anchors are replicated to the grid cells around them and candidates sit in
     their home cell; the equi-join on (room_type, band, cell) yields only
@@ -150,8 +151,9 @@ def alternatives_for_all_listings(listings: DataFrame, x_percent: float = 10, ra
     the final shuffle.
     """
     usable = listings.where(F.col("price").isNotNull() & usable_coordinates(F.col("latitude"), F.col("longitude")))
+    chosen = usable if anchor_ids is None else usable.join(anchor_ids.select("id"), "id", "left_semi")
     anchors = with_nearby_cells(
-        usable.select(*[F.col(c).alias("a_" + c) for c in _ANCHOR_COLUMNS]), "a_latitude", "a_longitude", radius_km
+        chosen.select(*[F.col(c).alias("a_" + c) for c in _ANCHOR_COLUMNS]), "a_latitude", "a_longitude", radius_km
     )
     cands = with_home_cell(
         usable.select("id", "room_type", "price", "latitude", "longitude", "amenities"), "latitude", "longitude", radius_km

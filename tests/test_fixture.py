@@ -163,3 +163,10 @@ def test_all_anchor_alternatives_match_single_anchor_search(current):
     for anchor in (1, 2, 6):
         single = recommend.alternative_listings(current, anchor, 15, 2, 5).collect()
         assert {(anchor, r.listing_id): r.rank for r in single} == {k: v for k, v in every.items() if k[0] == anchor}
+
+
+def test_alternatives_for_chosen_anchors(spark, current):
+    ids = spark.createDataFrame([(1,), (6,), (404,)], "id bigint")
+    chosen = {(r.anchor_id, r.listing_id, r.rank) for r in recommend.alternatives_for_all_listings(current, 15, 2, 5, ids).collect()}
+    every = {(r.anchor_id, r.listing_id, r.rank) for r in recommend.alternatives_for_all_listings(current, 15, 2, 5).collect()}
+    assert chosen == {row for row in every if row[0] in (1, 6)} and chosen
