@@ -2,6 +2,7 @@
 
 Run from the command line::
 
+    python -m staylens.jobs ingest         TABLES OUT
     python -m staylens.jobs reports        TABLES OUT
     python -m staylens.jobs neighbourhoods TABLES OUT
     python -m staylens.jobs amenities      TABLES OUT
@@ -39,6 +40,31 @@ def _staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def ingest_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every typed table once: current listings, distinct reviews, the
+    resolved calendar, flagged labels, polygon summaries, the
+    listing-to-neighbourhood map and the all-listings alternatives.
+
+    Later jobs read these instead of the raw scrapes. Returns (table, rows).
+    """
+    out = out or fresh_folder(spark, "typed-tables")
+    tables = RentalTables.read(spark, folder)
+    current = _staged(spark, ingest.current_listings(tables.listings), f"{out}/listings")
+    staged = {
+        "listings": current,
+        "reviews": _staged(spark, ingest.distinct_reviews(tables.reviews), f"{out}/reviews"),
+        "calendar": _staged(spark, ingest.typed_calendar(tables.calendar), f"{out}/calendar"),
+        "neighbourhood_labels": _staged(spark, ingest.flagged_labels(tables.labels, tables.listings),
+                                        f"{out}/neighbourhood_labels"),
+        "neighbourhoods": _staged(spark, ingest.neighbourhood_summary(tables.neighbourhoods), f"{out}/neighbourhoods"),
+        "listing_neighbourhood": _staged(spark, neighbourhoods.assign_neighbourhood(current, tables.neighbourhoods),
+                                         f"{out}/listing_neighbourhood"),
+        "alternatives": _staged(spark, recommend.alternatives_for_all_listings(current), f"{out}/alternatives"),
+    }
+    counts = [(name, df.count()) for name, df in staged.items()]
+    return spark.createDataFrame(counts, "table string, rows bigint")
+
+
 def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The thirteen listing, host and guest reports, each written as one CSV file.
 
@@ -178,6 +204,7 @@ def main(argv: Sequence[str]) -> int:
         return 2
     job, folder, out, *rest = argv
     runs = {
+        "ingest": lambda s: ingest_run(s, folder, out),
         "reports": lambda s: rental_reports_run(s, folder, out),
         "neighbourhoods": lambda s: neighbourhood_assignment_run(s, folder, out),
         "amenities": lambda s: amenities_by_neighbourhood_run(s, folder, out),

@@ -333,6 +333,10 @@ def alternatives_for_all_listings(spark: SparkSession, folder: str) -> DataFrame
 
 # End-to-end jobs (outputs go to a fresh folder under spark.checkpoint.dir)
 
+def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.ingest_run(spark, folder)
+
+
 def rental_reports_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rental_reports_run(spark, folder)
 

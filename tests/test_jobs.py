@@ -39,3 +39,11 @@ def test_alternatives_run_writes_both_extracts(spark, scratch_dir):
     rows = jobs.alternatives_run(spark, tables("sf0.01"), ["100003", "2016-12-15", "10", "2.5", "3"], out).collect()
     assert len(rows) <= 3 and [r.rank for r in rows] == list(range(1, len(rows) + 1))
     assert sorted(os.listdir(out)) == ["alternative_listings_carto.tsv", "original_listing_carto.tsv"]
+
+
+def test_ingest_run_writes_every_typed_table(spark, scratch_dir):
+    out = os.path.join(scratch_dir, f"typed-{uuid.uuid4().hex}")
+    counts = {r.table: r.rows for r in jobs.ingest_run(spark, tables("sf0.01"), out).collect()}
+    assert set(counts) == {"listings", "reviews", "calendar", "neighbourhood_labels", "neighbourhoods",
+                           "listing_neighbourhood", "alternatives"}
+    assert counts["neighbourhoods"] == 76 and counts["listings"] == spark.read.parquet(f"{out}/listings").count()
