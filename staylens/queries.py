@@ -35,178 +35,218 @@ def _assignments(spark: SparkSession, folder: str) -> DataFrame:
 # Typed tables
 
 def ingest_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current listings: the newest scrape of every id, typed and cleaned."""
     return _current(spark, folder)
 
 
 def ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per review id, all columns unchanged."""
     return ingest.distinct_reviews(_tables(spark, folder).reviews)
 
 
 def ingest_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listing and night: booked flag and largest parsable price."""
     return ingest.typed_calendar(_tables(spark, folder).calendar)
 
 
 def ingest_neighbourhood_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every label row, flagged when blank and when its listing exists."""
     t = _tables(spark, folder)
     return ingest.flagged_labels(t.labels, t.listings)
 
 
 def ingest_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Per polygon feature: geometry type, part, ring and position counts, bounding box."""
     return ingest.neighbourhood_summary(_tables(spark, folder).neighbourhoods)
 
 
 def neighbourhood_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ring: part and ring position, hole flag, positions, area and direction."""
     return ingest.neighbourhood_rings(_tables(spark, folder).neighbourhoods)
 
 
 # City and host reports
 
 def city_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct non-blank cities among current listings."""
     return market.city_count(_current(spark, folder))
 
 
 def city_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct non-blank cities of current listings."""
     return market.city_names(_current(spark, folder))
 
 
 def city_names_including_blank(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct cities of current listings, the blank city included."""
     return market.city_names(_current(spark, folder), drop_blank=False)
 
 
 def avg_price_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price of priced listings per city (2 dp), highest first."""
     return market.avg_price_by_city(_current(spark, folder))
 
 
 def avg_price_by_city_including_zero(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per city (2 dp) with zero prices included."""
     return market.avg_price_by_city(_current(spark, folder), positive_only=False)
 
 
 def avg_price_by_city_room(spark: SparkSession, folder: str) -> DataFrame:
+    """Unrounded mean price of priced listings per city and room type."""
     return market.avg_price_by_city_room(_current(spark, folder))
 
 
 def avg_reviews_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean reviews per month per city (2 dp), listings without a rate skipped."""
     return market.avg_reviews_by_city(_current(spark, folder))
 
 
 def nights_booked_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated yearly booked nights per city from review rates (2 dp)."""
     return market.nights_booked_by_city(_current(spark, folder))
 
 
 def annual_spend_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated yearly accommodation spend per city (2 dp)."""
     return market.annual_spend_by_city(_current(spark, folder))
 
 
 def listings_per_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Current listings per distinct host (2 dp)."""
     return market.listings_per_host(_current(spark, folder))
 
 
 def multi_listing_host_pct(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of hosts declaring more than one listing (2 dp)."""
     return market.multi_listing_host_pct(_current(spark, folder))
 
 
 def multi_listing_host_pct_by_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Percent of hosts holding two or more current listings (2 dp)."""
     return market.multi_listing_host_pct_by_rows(_current(spark, folder))
 
 
 def multi_listing_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts declaring more than one listing, with the largest declared count."""
     return market.multi_listing_hosts(_current(spark, folder))
 
 
 def host_listing_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts whose declared listing count is missing or differs from their listings."""
     return market.host_listing_count_mismatch(_current(spark, folder))
 
 
 def host_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per host: listings, cities, room-type mix and mean price."""
     return portfolio.host_portfolio(_current(spark, folder))
 
 
 def price_changes_by_rescrape(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings scraped more than once: first and newest price and the change."""
     return portfolio.price_changes_by_rescrape(_tables(spark, folder).listings)
 
 
 # Profiling and sampling
 
 def column_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct values of every raw listings column after the city trim and price strip."""
     return profile.column_distinct_counts(_tables(spark, folder).listings)
 
 
 def approx_column_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct values of every raw listings column, within 5%."""
     return profile.approx_column_distinct_counts(_tables(spark, folder).listings)
 
 
 def approx_distinct_reviewers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct guests per non-blank city, within 5%."""
     t = _tables(spark, folder)
     return profile.approx_distinct_reviewers_by_city(t.reviews, ingest.current_listings(t.listings))
 
 
 def sample_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """A repeatable 10% key-hash sample of current listings (seed 7)."""
     return profile.sample_listings(_current(spark, folder))
 
 
 # Data quality
 
 def orphan_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews of listings that are missing from the listings table."""
     t = _tables(spark, folder)
     return quality.orphan_reviews(t.reviews, t.listings)
 
 
 def duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Review ids that occur on two or more rows, with their copies."""
     return quality.duplicate_reviews(_tables(spark, folder).reviews)
 
 
 def calendar_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nights recorded both booked and free for the same listing."""
     return quality.calendar_conflicts(_tables(spark, folder).calendar)
 
 
 def invalid_coordinate_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current listings whose coordinates cannot be used, raw texts kept."""
     return quality.invalid_coordinate_listings(ingest.latest_scrapes(_tables(spark, folder).listings))
 
 
 def price_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Current listings whose price text gives no number, raw text kept."""
     return quality.price_parse_failures(ingest.latest_scrapes(_tables(spark, folder).listings))
 
 
 def name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts and guests recorded under two or more names."""
     t = _tables(spark, folder)
     return quality.name_variants(t.listings, t.reviews)
 
 
 def city_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """City spellings that differ only by case, outer spaces or Unicode form."""
     return quality.city_spelling_variants(_tables(spark, folder).listings)
 
 
 # Bookings and income
 
 def booked_nights_per_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct booked nights per listing."""
     return income.booked_nights_per_listing(_tables(spark, folder).calendar)
 
 
 def booked_listings_on_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings booked on 2016-12-15."""
     return income.booked_listings_on_date(_tables(spark, folder).calendar, DEFAULT_DATE)
 
 
 def listing_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Price x booked nights per priced current listing."""
     t = _tables(spark, folder)
     return income.listing_income(ingest.current_listings(t.listings), t.calendar)
 
 
 def host_income(spark: SparkSession, folder: str) -> DataFrame:
+    """Income per city and host (name variants apart)."""
     t = _tables(spark, folder)
     return income.host_income(ingest.current_listings(t.listings), t.calendar)
 
 
 def top_hosts_by_income(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest incomes of each city, ties kept."""
     t = _tables(spark, folder)
     return income.top_hosts_by_income(ingest.current_listings(t.listings), t.calendar)
 
 
 def calendar_occupancy_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked share of known listing-nights per non-blank city."""
     t = _tables(spark, folder)
     return occupancy.calendar_occupancy_by_city(t.calendar, ingest.current_listings(t.listings))
 
 
 def weekend_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekend versus weekday asking price of free nights per non-blank city."""
     t = _tables(spark, folder)
     return occupancy.weekend_price_premium(t.calendar, ingest.current_listings(t.listings))
 
@@ -214,26 +254,31 @@ def weekend_price_premium(spark: SparkSession, folder: str) -> DataFrame:
 # Guests
 
 def reviewer_bookings_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews per non-blank city and guest."""
     t = _tables(spark, folder)
     return guests.reviewer_bookings_by_city(t.reviews, ingest.current_listings(t.listings))
 
 
 def top_reviewers_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """The three highest booking counts per non-blank city, ties kept."""
     t = _tables(spark, folder)
     return guests.top_reviewers_by_city(t.reviews, ingest.current_listings(t.listings))
 
 
 def guest_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Money each guest spent, one night at the listing's price per review."""
     t = _tables(spark, folder)
     return guests.guest_spend(t.reviews, ingest.current_listings(t.listings))
 
 
 def top_spending_guest(spark: SparkSession, folder: str) -> DataFrame:
+    """The guest who spent the most."""
     t = _tables(spark, folder)
     return guests.top_spending_guest(t.reviews, ingest.current_listings(t.listings))
 
 
 def reviews_per_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Review count and first and last review date of every current listing."""
     t = _tables(spark, folder)
     return guests.reviews_per_listing(t.reviews, ingest.current_listings(t.listings))
 
@@ -241,21 +286,25 @@ def reviews_per_listing(spark: SparkSession, folder: str) -> DataFrame:
 # Neighbourhoods
 
 def assign_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contained current listing with its first containing feature in file order."""
     return _assignments(spark, folder)
 
 
 def listing_polygon_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (listing, feature) pair where the feature contains the listing."""
     t = _tables(spark, folder)
     hits = neighbourhoods.listing_polygon_hits(ingest.current_listings(t.listings), t.neighbourhoods)
     return hits.select("id", "feature_idx", "neighbourhood")
 
 
 def unassigned_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Current listings with usable coordinates that no feature contains."""
     t = _tables(spark, folder)
     return neighbourhoods.unassigned_listings(ingest.current_listings(t.listings), t.neighbourhoods)
 
 
 def label_assignment_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label of a current listing beside its assignment and the outcome."""
     t = _tables(spark, folder)
     current = ingest.current_listings(t.listings)
     assigned = neighbourhoods.assign_neighbourhood(current, t.neighbourhoods)
@@ -263,22 +312,26 @@ def label_assignment_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assignment_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals, matches, match percentage and newly labelled listings of the assignment."""
     return neighbourhoods.assignment_accuracy(label_assignment_comparison(spark, folder))
 
 
 def amenities_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct amenity tokens per assigned neighbourhood name."""
     t = _tables(spark, folder)
     current = ingest.current_listings(t.listings)
     return neighbourhoods.amenities_by_neighbourhood(current, neighbourhoods.assign_neighbourhood(current, t.neighbourhoods))
 
 
 def avg_price_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """Priced listings and their mean price per assigned feature."""
     t = _tables(spark, folder)
     current = ingest.current_listings(t.listings)
     return neighbourhoods.avg_price_by_neighbourhood(current, neighbourhoods.assign_neighbourhood(current, t.neighbourhoods))
 
 
 def neighbourhood_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated yearly nights and spend per assigned feature."""
     t = _tables(spark, folder)
     current = ingest.current_listings(t.listings)
     return neighbourhoods.neighbourhood_demand(current, neighbourhoods.assign_neighbourhood(current, t.neighbourhoods))
@@ -287,28 +340,34 @@ def neighbourhood_demand(spark: SparkSession, folder: str) -> DataFrame:
 # Amenities
 
 def listing_amenity_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted distinct amenity tokens per current listing with amenity text."""
     return amenities.listing_amenity_tokens(_current(spark, folder))
 
 
 def listing_amenities_exploded(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per current listing and amenity token."""
     return amenities.listing_amenities_exploded(_current(spark, folder))
 
 
 def amenity_frequency_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings offering each amenity per non-blank city, and their share."""
     return amenities.amenity_frequency_by_city(_current(spark, folder))
 
 
 # Recommender
 
 def alternative_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 alternatives to listing 100003 within 2 km and 10% dearer."""
     return recommend.alternative_listings(_current(spark, folder), DEFAULT_ANCHOR, 10, 2, 20)
 
 
 def alternative_listings_including_anchor(spark: SparkSession, folder: str) -> DataFrame:
+    """The same search with the listing itself allowed as a candidate."""
     return recommend.alternative_listings(_current(spark, folder), DEFAULT_ANCHOR, 10, 2, 20, exclude_self=False)
 
 
 def alternative_listings_available_on_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The same search without listings booked on 2016-12-15."""
     t = _tables(spark, folder)
     return recommend.alternative_listings(
         ingest.current_listings(t.listings), DEFAULT_ANCHOR, 10, 2, 20, calendar=t.calendar, date=DEFAULT_DATE
@@ -316,40 +375,49 @@ def alternative_listings_available_on_date(spark: SparkSession, folder: str) ->
 
 
 def alternatives_map_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate of the default search in the map extract's columns."""
     return recommend.alternatives_map_extract(_current(spark, folder), DEFAULT_ANCHOR, 10, 2)
 
 
 def anchor_map_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Listing 100003 in the map extract's columns."""
     return recommend.anchor_map_extract(_current(spark, folder), DEFAULT_ANCHOR)
 
 
 def listing_distances_from_anchor(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance from listing 100003 to every listing with usable coordinates."""
     return recommend.listing_distances_from_anchor(_current(spark, folder), DEFAULT_ANCHOR)
 
 
 def alternatives_for_all_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 5 alternatives within 1 km and 10% dearer for every listing."""
     return recommend.alternatives_for_all_listings(_current(spark, folder), 10, 1, 5)
 
 
 # End-to-end jobs (outputs go to a fresh folder under spark.checkpoint.dir)
 
 def ingest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every typed table once; returns their row counts."""
     return jobs.ingest_run(spark, folder)
 
 
 def rental_reports_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the thirteen reports as CSV files; returns their row counts."""
     return jobs.rental_reports_run(spark, folder)
 
 
 def neighbourhood_assignment_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Assigns listings, writes the map, returns the accuracy row."""
     return jobs.neighbourhood_assignment_run(spark, folder)
 
 
 def amenities_by_neighbourhood_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes the map file, reads it back, returns amenities per neighbourhood."""
     return jobs.amenities_by_neighbourhood_run(spark, folder)
 
 
 def alternatives_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The command-line recommender with its default arguments."""
     return jobs.alternatives_run(spark, folder, (str(DEFAULT_ANCHOR), DEFAULT_DATE, "10", "2", "20"))
 
 
