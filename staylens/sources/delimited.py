@@ -30,9 +30,11 @@ def read_delimited_text(spark: SparkSession, path: str, columns: Sequence[str] |
                         sep: str = "\t") -> DataFrame:
     """Every data line of an unquoted delimited export as all-text columns.
 
-    Quote characters are ordinary text, empty fields become '', and every line
-    equal to the header is dropped wherever it occurs. Column names come from
-    ``columns`` or, when omitted, from the file's first line.
+    Quote characters and backslashes are ordinary text, empty fields become
+    '', and every line equal to the header is dropped wherever it occurs.
+    Blank lines are skipped, a short line is padded with '' and a long line
+    keeps only its first fields. Column names come from ``columns`` or, when
+    omitted, from the file's first line.
     """
     names = list(columns) if columns is not None else read_header(spark, path, sep)
     reader = (

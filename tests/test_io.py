@@ -27,12 +27,18 @@ def test_unquoted_export_keeps_every_field(spark, scratch_dir):
         "2\t\t  Elm  ",
         "id\tname\tcity",
         "3\tback\\slash\t",
+        "",
         "2\t\t  Elm  ",
+        "4\tshort",
+        "5\tlong\tAsh\textra",
     ]
     with open(os.path.join(path, "part-0.tsv"), "w", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")
     rows = sorted(tuple(r) for r in read_delimited_text(spark, path).collect())
-    assert rows == [("1", '"Sunny', "Oak"), ("2", "", "  Elm  "), ("2", "", "  Elm  "), ("3", "back\\slash", "")]
+    assert rows == [
+        ("1", '"Sunny', "Oak"), ("2", "", "  Elm  "), ("2", "", "  Elm  "), ("3", "back\\slash", ""),
+        ("4", "short", ""), ("5", "long", "Ash"),
+    ]
 
 
 def test_report_round_trip_with_commas_quotes_and_breaks(spark, scratch_dir):
