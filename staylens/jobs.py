@@ -127,7 +127,8 @@ RENTAL_REPORTS_RUN_SQL = "\nUNION ALL\n".join(
 
 
 def _write_map(assignments: DataFrame, path: str) -> None:
-    write_report(assignments.selectExpr("id AS listings_id", "neighbourhood"), path)
+    # One row per listing: written in parallel, not funnelled into one file.
+    write_report(assignments.selectExpr("id AS listings_id", "neighbourhood"), path, single_file=False)
 
 
 def neighbourhood_assignment_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

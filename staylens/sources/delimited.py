@@ -53,19 +53,23 @@ def read_delimited_text(spark: SparkSession, path: str, columns: Sequence[str] |
     return rows.where(~header_repeat)
 
 
-def write_report(df: DataFrame, path: str, sep: str = ",", order: Sequence[str] | None = None) -> None:
-    """Write a small result as one delimited file with a header.
-
-    Fails when ``path`` exists. Values holding the separator, quotes or line
+def write_report(df: DataFrame, path: str, sep: str = ",", order: Sequence[str] | None = None,
+                 single_file: bool = True) -> None:
+    """Write a result as delimited text with a header.
+
+    Small results go to one file (``single_file``); a table that grows with
+    the data is written by every task in parallel as part files, each with
+    its own header, which ``read_report`` reads back as one table. Fails when
+    ``path`` exists. Values holding the separator, quotes or line
     breaks are quoted, with quotes doubled, so text reads back unchanged; NULL
     is written as an empty field and a blank value as ``""``, and both read
     back as NULL.
     """
-    single = df.coalesce(1)
+    out = df.coalesce(1) if single_file else df
     if order:
-        single = single.sortWithinPartitions(*order)
+        out = out.sortWithinPartitions(*order)
     (
-        single.write.mode("errorifexists")
+        out.write.mode("errorifexists")
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')

@@ -120,3 +120,12 @@ def test_listing_sample_keeps_tables_consistent(spark):
     assert {r.id for r in full.sampled(0.3, seed=7).listings.select("id").distinct().collect()} == set(ids)
     assert full.sampled(1.0).listings.count() == full.listings.count()
     assert full.sampled(0.0).listings.count() == 0
+
+
+def test_parallel_report_reads_back_whole(spark, scratch_dir):
+    schema = StructType([StructField("listings_id", StringType()), StructField("neighbourhood", StringType())])
+    df = spark.createDataFrame([(str(i), f"Name, {i}") for i in range(50)], schema).repartition(4)
+    path = fresh(scratch_dir, "parts")
+    write_report(df, path, single_file=False)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert sorted(tuple(r) for r in read_report(spark, path, schema).collect()) == sorted(tuple(r) for r in df.collect())
