@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,25 +20,61 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-@dataclass(frozen=True)
 class RentalTables:
-    """The five raw inputs, each a lazy DataFrame."""
-
-    listings: DataFrame
-    reviews: DataFrame
-    calendar: DataFrame
-    labels: DataFrame
-    neighbourhoods: DataFrame
+    """The five raw inputs, each a lazy DataFrame.
+
+    Built from DataFrames, or by ``read`` from a folder, in which case each
+    table is opened (and its files listed) only when first used.
+    """
+
+    _NAMES = {
+        "listings": "listings",
+        "reviews": "reviews",
+        "calendar": "calendar",
+        "labels": "neighbourhood_labels",
+        "neighbourhoods": "neighbourhoods",
+    }
+
+    def __init__(self, listings: DataFrame | None = None, reviews: DataFrame | None = None,
+                 calendar: DataFrame | None = None, labels: DataFrame | None = None,
+                 neighbourhoods: DataFrame | None = None,
+                 loader: Callable[[str], DataFrame] | None = None) -> None:
+        self._frames = {
+            "listings": listings, "reviews": reviews, "calendar": calendar,
+            "labels": labels, "neighbourhoods": neighbourhoods,
+        }
+        self._loader = loader
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "RentalTables":
-        return cls(
-            listings=read_table(spark, folder, "listings"),
-            reviews=read_table(spark, folder, "reviews"),
-            calendar=read_table(spark, folder, "calendar"),
-            labels=read_table(spark, folder, "neighbourhood_labels"),
-            neighbourhoods=read_table(spark, folder, "neighbourhoods"),
-        )
+        return cls(loader=lambda name: read_table(spark, folder, name))
+
+    def _table(self, key: str) -> DataFrame:
+        if self._frames[key] is None:
+            if self._loader is None:
+                raise ValueError(f"no {key} table was given")
+            self._frames[key] = self._loader(self._NAMES[key])
+        return self._frames[key]
+
+    @property
+    def listings(self) -> DataFrame:
+        return self._table("listings")
+
+    @property
+    def reviews(self) -> DataFrame:
+        return self._table("reviews")
+
+    @property
+    def calendar(self) -> DataFrame:
+        return self._table("calendar")
+
+    @property
+    def labels(self) -> DataFrame:
+        return self._table("labels")
+
+    @property
+    def neighbourhoods(self) -> DataFrame:
+        return self._table("neighbourhoods")
 
     def sampled(self, fraction: float, seed: int = 7) -> "RentalTables":
         """A repeatable sample of whole listings across all tables.
