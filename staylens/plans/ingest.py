@@ -60,14 +60,14 @@ def current_listings(listings: DataFrame) -> DataFrame:
 
 
 def distinct_reviews(reviews: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """One row per review id; rows sharing an id are identical copies.
+    """One row per review id.
 
-    With ``columns``, only the id and those columns are kept and the copies
-    collapse through a hash aggregate on the whole projected row, which
+    Rows sharing an id are identical copies, so the copies collapse through a
+    hash aggregate on the whole row (or on the id plus ``columns``), which
     removes repeats map-side before the shuffle.
     """
     if columns is None:
-        return reviews.dropDuplicates(["id"])
+        return reviews.distinct()
     return reviews.select("id", *[c for c in columns if c != "id"]).distinct()
 
 
