@@ -68,13 +68,14 @@ def ingest_run(spark: SparkSession, folder: str, out: str | None = None) -> Data
 def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The thirteen listing, host and guest reports, each written as one CSV file.
 
-    The raw tables are read once; current listings and distinct reviews are
-    staged once and shared by every report. Returns (report, file, rows).
+    The raw tables are read once; current listings and the distinct guest
+    columns of the reviews are staged once and shared by every report.
+    Returns (report, file, rows).
     """
     out = out or fresh_folder(spark, "rental-reports")
     tables = RentalTables.read(spark, folder)
     current = _staged(spark, ingest.current_listings(tables.listings), f"{out}/_stage/listings")
-    reviews = _staged(spark, ingest.distinct_reviews(tables.reviews), f"{out}/_stage/reviews")
+    reviews = _staged(spark, guests.guest_reviews(tables.reviews), f"{out}/_stage/reviews")
     reports = [
         ("column_distinct_counts", "2b.csv", profile.column_distinct_counts(tables.listings), ["column"]),
         ("city_count", "2c_p1.csv", market.city_count(current), None),
@@ -87,8 +88,9 @@ def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None)
         ("listings_per_host", "4a.csv", market.listings_per_host(current), None),
         ("multi_listing_host_pct", "4b.csv", market.multi_listing_host_pct(current), None),
         ("top_hosts_by_income", "4c.csv", income.top_hosts_by_income(current, tables.calendar), None),
-        ("top_reviewers_by_city", "5a.csv", guests.top_reviewers_by_city(reviews, current), ["city"]),
-        ("top_spending_guest", "5b.csv", guests.top_spending_guest(reviews, current), None),
+        ("top_reviewers_by_city", "5a.csv", guests.top_reviewers_by_city(reviews, current, already_distinct=True),
+         ["city"]),
+        ("top_spending_guest", "5b.csv", guests.top_spending_guest(reviews, current, already_distinct=True), None),
     ]
 
     def write_one(report: tuple) -> tuple[str, str, int]:
