@@ -7,7 +7,7 @@ use exact decimal arithmetic (see ``functions.numeric``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_decimal, round_ratio
@@ -62,7 +62,7 @@ def avg_reviews_by_city(listings: DataFrame) -> DataFrame:
     return grouped.select("city", round_ratio(F.col("_sum"), F.col("_n")).alias("avg_reviews"))
 
 
-def nights_numerator(rate_sum: F.Column, nights_per_stay: float) -> F.Column:
+def nights_numerator(rate_sum: Column, nights_per_stay: float) -> Column:
     """Yearly nights before dividing by the review rate: rates x 12 x nights per stay.
 
     nights = rate_sum * 12 / review_rate * nights_per_stay; the division is
