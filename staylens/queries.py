@@ -283,6 +283,12 @@ def reviews_per_listing(spark: SparkSession, folder: str) -> DataFrame:
     return guests.reviews_per_listing(t.reviews, ingest.current_listings(t.listings))
 
 
+def review_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Breaks of a year or more between consecutive review dates of current listings."""
+    t = _tables(spark, folder)
+    return guests.review_gaps(t.reviews, ingest.current_listings(t.listings))
+
+
 # Neighbourhoods
 
 def assign_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,6 +473,7 @@ REFERENCE_SQL = {
     "guest_spend": guests.GUEST_SPEND_SQL,
     "top_spending_guest": guests.TOP_SPENDING_GUEST_SQL,
     "reviews_per_listing": guests.REVIEWS_PER_LISTING_SQL,
+    "review_gaps": guests.REVIEW_GAPS_SQL,
     "assign_neighbourhood": neighbourhoods.ASSIGN_NEIGHBOURHOOD_SQL,
     "listing_polygon_hits": neighbourhoods.LISTING_POLYGON_HITS_SQL,
     "unassigned_listings": neighbourhoods.UNASSIGNED_LISTINGS_SQL,
