@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..sources.schemas import CALENDAR_RAW
-from .common import increment_writer, read_parquet_stream, run_until_caught_up, sum_increments
+from .common import increment_writer, read_parquet_stream, run_until_caught_up, state_partitions, sum_increments
 
 
 def count_booked_nights_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                               max_files_per_trigger: int | None = None) -> None:
+                               max_files_per_trigger: int | None = None, partitions: int | None = None) -> None:
     """Add each batch's newly booked nights per listing to ``table``.
 
     A night counts once, the first time any row marks it 'f'; repeats and
@@ -27,12 +27,13 @@ def count_booked_nights_stream(spark: SparkSession, source: str, table: str, che
     def per_listing(batch: DataFrame) -> DataFrame:
         return batch.groupBy("listing_id").agg(F.count(F.lit(1)).alias("nights"))
 
-    query = (
-        booked.writeStream.foreachBatch(increment_writer(table, per_listing))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_partitions(spark, partitions):
+        query = (
+            booked.writeStream.foreachBatch(increment_writer(table, per_listing))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     run_until_caught_up(query)
 
 
