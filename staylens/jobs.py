@@ -225,5 +225,10 @@ def main(argv: Sequence[str]) -> int:
     return 0
 
 
+def cli() -> int:
+    """Console entry point: ``staylens JOB TABLES OUT [ARGS...]``."""
+    return main(sys.argv[1:])
+
+
 if __name__ == "__main__":
-    sys.exit(main(sys.argv[1:]))
+    sys.exit(cli())
