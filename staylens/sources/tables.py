@@ -76,6 +76,37 @@ class RentalTables:
     def neighbourhoods(self) -> DataFrame:
         return self._table("neighbourhoods")
 
+    @classmethod
+    def from_exports(cls, spark: SparkSession, listings: str, reviews: str, calendar: str, labels: str,
+                     neighbourhoods_geojson: str, sep: str = "\t") -> "RentalTables":
+        """The tables from the scraper's delimited exports and a GeoJSON file.
+
+        Each export is read with every column as text (see
+        ``read_delimited_text``) and cast to the declared schema; unparsable
+        keys, dates and timestamps become NULL and columns an export lacks
+        are NULL.
+        """
+        from .delimited import read_delimited_text
+        from .geojson import read_geojson_features
+
+        def typed(path: str, name: str) -> DataFrame:
+            text = read_delimited_text(spark, path, sep=sep)
+            columns = []
+            for field in TABLE_SCHEMAS[name].fields:
+                if field.name in text.columns:
+                    columns.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+                else:
+                    columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            return text.select(columns)
+
+        return cls(
+            listings=typed(listings, "listings"),
+            reviews=typed(reviews, "reviews"),
+            calendar=typed(calendar, "calendar"),
+            labels=typed(labels, "neighbourhood_labels"),
+            neighbourhoods=read_geojson_features(spark, neighbourhoods_geojson),
+        )
+
     def sampled(self, fraction: float, seed: int = 7) -> "RentalTables":
         """A repeatable sample of whole listings across all tables.
 

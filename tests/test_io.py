@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql.types import StringType, StructField, StructType
@@ -129,3 +131,43 @@ def test_parallel_report_reads_back_whole(spark, scratch_dir):
     write_report(df, path, single_file=False)
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
     assert sorted(tuple(r) for r in read_report(spark, path, schema).collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_tables_from_exports(spark, scratch_dir):
+    import json
+
+    from staylens.plans.ingest import current_listings
+    from staylens.plans.neighbourhoods import assign_neighbourhood
+    from staylens.sources.tables import RentalTables
+
+    # Made-up export files in the scraper's tab-separated layout.
+    root = fresh(scratch_dir, "exports")
+    os.makedirs(root)
+
+    def export(name, lines):
+        folder = os.path.join(root, name)
+        os.makedirs(folder)
+        with open(os.path.join(folder, "part-0.tsv"), "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        return folder
+
+    listings = export("listings", [
+        "id\tname\thost_id\thost_name\thost_listings_count\tcity\troom_type\tprice\treviews_per_month\tlatitude\tlongitude\tamenities",
+        '1\tLoft\t10\tAnn\t2\t Oak \tEntire home/apt\t$1,100.00\t1.5\t0.5\t0.5\t{TV,"Wireless Internet"}',
+        "2\tDen\t10\tAnn\t2\tOak\tPrivate room\t$90.00\t\t9.0\t9.0\t{}",
+    ])
+    reviews = export("reviews", ["listing_id\tid\tdate\treviewer_id\treviewer_name\tcomments", "1\t5\t2016-01-02\t7\tPat\tok"])
+    calendar = export("calendar", ["listing_id\tdate\tavailable\tprice", "1\t2016-12-15\tf\t", "2\t2016-12-15\tt\t$90.00"])
+    labels = export("labels", ["id\tneighbourhood", "1\tSquare", "2\t"])
+    geo = os.path.join(root, "geo")
+    os.makedirs(geo)
+    with open(os.path.join(geo, "n.geojson"), "w", encoding="utf-8") as f:
+        json.dump({"type": "FeatureCollection", "features": [{"type": "Feature",
+                   "properties": {"neighbourhood": "Square", "neighbourhood_group": None},
+                   "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 0], [1, 1], [0, 1], [0, 0]]]}}]}, f)
+    t = RentalTables.from_exports(spark, listings, reviews, calendar, labels, geo)
+    current = {r.id: r for r in current_listings(t.listings).collect()}
+    assert current[1].price == Decimal("1100.00") and current[1].city == "Oak" and current[1].last_scraped is None
+    assert current[1].amenities == ["tv", "wireless internet"] and current[2].reviews_per_month is None
+    assert [tuple(r) for r in t.reviews.select("id", "listing_id", "date").collect()] == [(5, 1, dt.date(2016, 1, 2))]
+    assert [(r.id, r.neighbourhood) for r in assign_neighbourhood(current_listings(t.listings), t.neighbourhoods).collect()] == [(1, "Square")]
