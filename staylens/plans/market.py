@@ -185,3 +185,25 @@ MULTI_LISTING_HOSTS_SQL = f"WITH {HOSTS_CTE}\nSELECT host_id, declared FROM host
 
 HOST_LISTING_COUNT_MISMATCH_SQL = f"""WITH {HOSTS_CTE}
 SELECT host_id, listings, declared FROM hosts WHERE declared IS NULL OR declared <> listings"""
+
+
+# Relative rank error of the quantile sketch: 1 / accuracy.
+QUANTILE_ACCURACY = 10_000
+
+
+def price_quantiles_by_city(listings: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Lower quartile, median and upper quartile of priced listings per city and room type.
+
+    A mergeable quantile sketch combines map-side, so no city's prices are
+    gathered into one task; each quantile's rank is within n / accuracy of
+    the exact one.
+    """
+    priced = listings.where(F.col("price") > 0).withColumn("_price", F.col("price").cast("double"))
+    grouped = priced.groupBy("city", "room_type").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.percentile_approx("_price", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+    )
+    return grouped.select(
+        "city", "room_type", "listings",
+        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"),
+    )

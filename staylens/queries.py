@@ -97,6 +97,11 @@ def avg_price_by_city_room(spark: SparkSession, folder: str) -> DataFrame:
     return market.avg_price_by_city_room(_current(spark, folder))
 
 
+def price_quantiles_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Price quartiles and median of priced listings per city and room type (sketched)."""
+    return market.price_quantiles_by_city(_current(spark, folder))
+
+
 def avg_reviews_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """Mean reviews per month per city (2 dp), listings without a rate skipped."""
     return market.avg_reviews_by_city(_current(spark, folder))
