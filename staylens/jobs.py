@@ -65,6 +65,21 @@ def ingest_run(spark: SparkSession, folder: str, out: str | None = None) -> Data
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
+# Reference SQL (DuckDB): the row count of every typed table.
+INGEST_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS \"table\", (SELECT count(*) FROM ({sql})) AS rows"
+    for name, sql in [
+        ("listings", ingest.INGEST_LISTINGS_SQL),
+        ("reviews", ingest.INGEST_REVIEWS_SQL),
+        ("calendar", ingest.INGEST_CALENDAR_SQL),
+        ("neighbourhood_labels", ingest.INGEST_LABELS_SQL),
+        ("neighbourhoods", ingest.INGEST_NEIGHBOURHOODS_SQL),
+        ("listing_neighbourhood", neighbourhoods.ASSIGN_NEIGHBOURHOOD_SQL),
+        ("alternatives", recommend.ALTERNATIVES_FOR_ALL_LISTINGS_SQL),
+    ]
+)
+
+
 def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The thirteen listing, host and guest reports, each written as one CSV file.
 

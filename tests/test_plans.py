@@ -10,7 +10,7 @@ from conftest import tables
 from staylens import queries
 
 PYTHON_ALLOWED = {"city_spelling_variants"}
-SKIP = {"rental_reports_run", "neighbourhood_assignment_run", "amenities_by_neighbourhood_run", "alternatives_run"}
+SKIP = {"ingest_run", "rental_reports_run", "neighbourhood_assignment_run", "amenities_by_neighbourhood_run", "alternatives_run"}
 NAMES = sorted(set(queries.REFERENCE_SQL) - SKIP) + ["approx_column_distinct_counts", "approx_distinct_reviewers_by_city"]
 
 

@@ -15,7 +15,7 @@ FOLDERS = [tables("sf0.01")]
 if os.path.isdir(os.path.join(DATA_ROOT, "odd")):
     FOLDERS.append(os.path.join(DATA_ROOT, "odd"))
 
-JOBS = {"rental_reports_run", "neighbourhood_assignment_run", "amenities_by_neighbourhood_run", "alternatives_run"}
+JOBS = {"ingest_run", "rental_reports_run", "neighbourhood_assignment_run", "amenities_by_neighbourhood_run", "alternatives_run"}
 
 
 @pytest.fixture(scope="module", params=FOLDERS, ids=lambda f: os.path.basename(f))
