@@ -50,17 +50,18 @@ def ingest_run(spark: SparkSession, folder: str, out: str | None = None) -> Data
     out = out or fresh_folder(spark, "typed-tables")
     tables = RentalTables.read(spark, folder)
     current = _staged(spark, ingest.current_listings(tables.listings), f"{out}/listings")
-    staged = {
-        "listings": current,
-        "reviews": _staged(spark, ingest.distinct_reviews(tables.reviews), f"{out}/reviews"),
-        "calendar": _staged(spark, ingest.typed_calendar(tables.calendar), f"{out}/calendar"),
-        "neighbourhood_labels": _staged(spark, ingest.flagged_labels(tables.labels, tables.listings),
-                                        f"{out}/neighbourhood_labels"),
-        "neighbourhoods": _staged(spark, ingest.neighbourhood_summary(tables.neighbourhoods), f"{out}/neighbourhoods"),
-        "listing_neighbourhood": _staged(spark, neighbourhoods.assign_neighbourhood(current, tables.neighbourhoods),
-                                         f"{out}/listing_neighbourhood"),
-        "alternatives": _staged(spark, recommend.alternatives_for_all_listings(current), f"{out}/alternatives"),
+    plans = {
+        "reviews": ingest.distinct_reviews(tables.reviews),
+        "calendar": ingest.typed_calendar(tables.calendar),
+        "neighbourhood_labels": ingest.flagged_labels(tables.labels, tables.listings),
+        "neighbourhoods": ingest.neighbourhood_summary(tables.neighbourhoods),
+        "listing_neighbourhood": neighbourhoods.assign_neighbourhood(current, tables.neighbourhoods),
+        "alternatives": recommend.alternatives_for_all_listings(current),
     }
+    # Independent of each other once current listings are written.
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        written = dict(zip(plans, pool.map(lambda item: _staged(spark, item[1], f"{out}/{item[0]}"), plans.items())))
+    staged = {"listings": current, **written}
     counts = [(name, df.count()) for name, df in staged.items()]
     return spark.createDataFrame(counts, "table string, rows bigint")
 
