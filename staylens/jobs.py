@@ -92,6 +92,7 @@ def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None)
     tables = RentalTables.read(spark, folder)
     current = _staged(spark, ingest.current_listings(tables.listings), f"{out}/_stage/listings")
     reviews = _staged(spark, guests.guest_reviews(tables.reviews), f"{out}/_stage/reviews")
+    # Each report with the file name it is published under.
     reports = [
         ("column_distinct_counts", "2b.csv", profile.column_distinct_counts(tables.listings), ["column"]),
         ("city_count", "2c_p1.csv", market.city_count(current), None),
@@ -122,7 +123,8 @@ def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None)
     return spark.createDataFrame(written, "report string, file string, rows bigint")
 
 
-# Reference SQL (DuckDB): one row per report with the row count of its query.
+# Reference SQL (DuckDB): one row per report, with its file name and the row
+# count of its query.
 _REPORT_SQL = [
     ("column_distinct_counts", "2b.csv", profile.COLUMN_DISTINCT_COUNTS_SQL),
     ("city_count", "2c_p1.csv", market.CITY_COUNT_SQL),
