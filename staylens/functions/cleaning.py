@@ -14,6 +14,10 @@ PRICE_SYMBOLS = "[$,]"
 # ASCII punctuation, the same set as Python's string.punctuation:
 # ! " # $ % & ' ( ) * + , - . / : ; < = > ? @ [ \ ] ^ _ ` { | } ~
 ASCII_PUNCTUATION = r"\p{Punct}"
+# The same set without the comma, which separates amenities.
+PUNCTUATION_BUT_COMMA = f"[{ASCII_PUNCTUATION}&&[^,]]"
+# A comma with the spaces around it.
+TOKEN_SEPARATOR = " *, *"
 
 
 def trimmed_city(city: Column) -> Column:
@@ -48,10 +52,14 @@ def amenity_tokens(amenities: Column) -> Column:
     Lower-cases (Unicode aware), splits on commas, deletes ASCII punctuation
     (braces and quotes included), trims and drops empty tokens. '' and '{}'
     give an empty array, NULL stays NULL.
+
+    Punctuation other than the comma is deleted before splitting, and the
+    split consumes the spaces around each comma, which gives the same tokens
+    as splitting first and cleaning each piece, without per-element lambdas.
     """
-    pieces = F.split(F.lower(amenities), ",")
-    cleaned = F.transform(pieces, lambda t: F.trim(F.regexp_replace(t, ASCII_PUNCTUATION, "")))
-    return F.sort_array(F.array_distinct(F.filter(cleaned, lambda t: t != "")))
+    text = F.trim(F.regexp_replace(F.lower(amenities), PUNCTUATION_BUT_COMMA, ""))
+    tokens = F.split(text, TOKEN_SEPARATOR)
+    return F.sort_array(F.array_distinct(F.array_remove(tokens, "")))
 
 
 def usable_coordinates(latitude: Column, longitude: Column) -> Column:
