@@ -28,6 +28,10 @@ from .sources.delimited import read_report, write_report
 from .sources.tables import RentalTables
 from .sources.workspace import fresh_folder
 
+# File names of the two map extracts: every candidate, and the anchor listing itself.
+CANDIDATES_EXTRACT = "alternative_listings_carto.tsv"
+ANCHOR_EXTRACT = "original_listing_carto.tsv"
+
 # Reports written concurrently by rental_reports_run.
 REPORT_WRITERS = 8
 
@@ -209,8 +213,8 @@ def alternatives_run(spark: SparkSession, folder: str, args: Sequence[str] = ("1
     extract = recommend.alternatives_map_extract(
         current, request.listing_id, request.x_percent, request.radius_km, calendar=tables.calendar, date=request.date
     )
-    write_report(extract, f"{out}/alternative_listings_carto.tsv", sep="\t", order=["id"])
-    write_report(recommend.anchor_map_extract(current, request.listing_id), f"{out}/original_listing_carto.tsv", sep="\t")
+    write_report(extract, f"{out}/{CANDIDATES_EXTRACT}", sep="\t", order=["id"])
+    write_report(recommend.anchor_map_extract(current, request.listing_id), f"{out}/{ANCHOR_EXTRACT}", sep="\t")
     return recommend.alternative_listings(
         current, request.listing_id, request.x_percent, request.radius_km, request.n,
         calendar=tables.calendar, date=request.date,
