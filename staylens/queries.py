@@ -107,14 +107,16 @@ def avg_reviews_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return market.avg_reviews_by_city(_current(spark, folder))
 
 
-def nights_booked_by_city(spark: SparkSession, folder: str) -> DataFrame:
+def nights_booked_by_city(spark: SparkSession, folder: str, review_rate: float = market.REVIEW_RATE,
+                          nights_per_stay: float = market.NIGHTS_PER_STAY) -> DataFrame:
     """Estimated yearly booked nights per city from review rates (2 dp)."""
-    return market.nights_booked_by_city(_current(spark, folder))
+    return market.nights_booked_by_city(_current(spark, folder), review_rate, nights_per_stay)
 
 
-def annual_spend_by_city(spark: SparkSession, folder: str) -> DataFrame:
+def annual_spend_by_city(spark: SparkSession, folder: str, review_rate: float = market.REVIEW_RATE,
+                         nights_per_stay: float = market.NIGHTS_PER_STAY) -> DataFrame:
     """Estimated yearly accommodation spend per city (2 dp)."""
-    return market.annual_spend_by_city(_current(spark, folder))
+    return market.annual_spend_by_city(_current(spark, folder), review_rate, nights_per_stay)
 
 
 def listings_per_host(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,9 +172,9 @@ def approx_distinct_reviewers_by_city(spark: SparkSession, folder: str) -> DataF
     return profile.approx_distinct_reviewers_by_city(t.reviews, ingest.current_listings(t.listings))
 
 
-def sample_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """A repeatable 10% key-hash sample of current listings (seed 7)."""
-    return profile.sample_listings(_current(spark, folder))
+def sample_listings(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
+    """A repeatable key-hash sample of current listings (10%, seed 7 by default)."""
+    return profile.sample_listings(_current(spark, folder), fraction, seed)
 
 
 # Data quality
@@ -221,9 +223,9 @@ def booked_nights_per_listing(spark: SparkSession, folder: str) -> DataFrame:
     return income.booked_nights_per_listing(_tables(spark, folder).calendar)
 
 
-def booked_listings_on_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Listings booked on 2016-12-15."""
-    return income.booked_listings_on_date(_tables(spark, folder).calendar, DEFAULT_DATE)
+def booked_listings_on_date(spark: SparkSession, folder: str, date: str = DEFAULT_DATE) -> DataFrame:
+    """Listings booked on a night (2016-12-15 by default)."""
+    return income.booked_listings_on_date(_tables(spark, folder).calendar, date)
 
 
 def listing_income(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,10 +240,10 @@ def host_income(spark: SparkSession, folder: str) -> DataFrame:
     return income.host_income(ingest.current_listings(t.listings), t.calendar)
 
 
-def top_hosts_by_income(spark: SparkSession, folder: str) -> DataFrame:
-    """The three highest incomes of each city, ties kept."""
+def top_hosts_by_income(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k (3) highest incomes of each city, ties kept."""
     t = _tables(spark, folder)
-    return income.top_hosts_by_income(ingest.current_listings(t.listings), t.calendar)
+    return income.top_hosts_by_income(ingest.current_listings(t.listings), t.calendar, k)
 
 
 def calendar_occupancy_by_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,10 +266,10 @@ def reviewer_bookings_by_city(spark: SparkSession, folder: str) -> DataFrame:
     return guests.reviewer_bookings_by_city(t.reviews, ingest.current_listings(t.listings))
 
 
-def top_reviewers_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    """The three highest booking counts per non-blank city, ties kept."""
+def top_reviewers_by_city(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k (3) highest booking counts per non-blank city, ties kept."""
     t = _tables(spark, folder)
-    return guests.top_reviewers_by_city(t.reviews, ingest.current_listings(t.listings))
+    return guests.top_reviewers_by_city(t.reviews, ingest.current_listings(t.listings), k)
 
 
 def guest_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,10 +290,10 @@ def reviews_per_listing(spark: SparkSession, folder: str) -> DataFrame:
     return guests.reviews_per_listing(t.reviews, ingest.current_listings(t.listings))
 
 
-def review_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Breaks of a year or more between consecutive review dates of current listings."""
+def review_gaps(spark: SparkSession, folder: str, min_gap_days: int = 365) -> DataFrame:
+    """Breaks of at least min_gap_days (a year) between consecutive review dates of current listings."""
     t = _tables(spark, folder)
-    return guests.review_gaps(t.reviews, ingest.current_listings(t.listings))
+    return guests.review_gaps(t.reviews, ingest.current_listings(t.listings), min_gap_days)
 
 
 # Neighbourhoods
@@ -367,42 +369,48 @@ def amenity_frequency_by_city(spark: SparkSession, folder: str) -> DataFrame:
 
 # Recommender
 
-def alternative_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 20 alternatives to listing 100003 within 2 km and 10% dearer."""
-    return recommend.alternative_listings(_current(spark, folder), DEFAULT_ANCHOR, 10, 2, 20)
+def alternative_listings(spark: SparkSession, folder: str, anchor_id: int = DEFAULT_ANCHOR, x_percent: float = 10,
+                         radius_km: float = 2, n: int = 20) -> DataFrame:
+    """Top n (20) alternatives to a listing (100003) within radius_km (2) and x_percent (10%) dearer."""
+    return recommend.alternative_listings(_current(spark, folder), anchor_id, x_percent, radius_km, n)
 
 
-def alternative_listings_including_anchor(spark: SparkSession, folder: str) -> DataFrame:
+def alternative_listings_including_anchor(spark: SparkSession, folder: str, anchor_id: int = DEFAULT_ANCHOR,
+                                          x_percent: float = 10, radius_km: float = 2, n: int = 20) -> DataFrame:
     """The same search with the listing itself allowed as a candidate."""
-    return recommend.alternative_listings(_current(spark, folder), DEFAULT_ANCHOR, 10, 2, 20, exclude_self=False)
+    return recommend.alternative_listings(_current(spark, folder), anchor_id, x_percent, radius_km, n, exclude_self=False)
 
 
-def alternative_listings_available_on_date(spark: SparkSession, folder: str) -> DataFrame:
-    """The same search without listings booked on 2016-12-15."""
+def alternative_listings_available_on_date(spark: SparkSession, folder: str, anchor_id: int = DEFAULT_ANCHOR,
+                                           x_percent: float = 10, radius_km: float = 2, n: int = 20,
+                                           date: str = DEFAULT_DATE) -> DataFrame:
+    """The same search without listings booked on the date (2016-12-15)."""
     t = _tables(spark, folder)
     return recommend.alternative_listings(
-        ingest.current_listings(t.listings), DEFAULT_ANCHOR, 10, 2, 20, calendar=t.calendar, date=DEFAULT_DATE
+        ingest.current_listings(t.listings), anchor_id, x_percent, radius_km, n, calendar=t.calendar, date=date
     )
 
 
-def alternatives_map_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Every candidate of the default search in the map extract's columns."""
-    return recommend.alternatives_map_extract(_current(spark, folder), DEFAULT_ANCHOR, 10, 2)
+def alternatives_map_extract(spark: SparkSession, folder: str, anchor_id: int = DEFAULT_ANCHOR,
+                             x_percent: float = 10, radius_km: float = 2) -> DataFrame:
+    """Every candidate of the search in the map extract's columns."""
+    return recommend.alternatives_map_extract(_current(spark, folder), anchor_id, x_percent, radius_km)
 
 
-def anchor_map_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing 100003 in the map extract's columns."""
-    return recommend.anchor_map_extract(_current(spark, folder), DEFAULT_ANCHOR)
+def anchor_map_extract(spark: SparkSession, folder: str, anchor_id: int = DEFAULT_ANCHOR) -> DataFrame:
+    """The listing (100003) in the map extract's columns."""
+    return recommend.anchor_map_extract(_current(spark, folder), anchor_id)
 
 
-def listing_distances_from_anchor(spark: SparkSession, folder: str) -> DataFrame:
-    """Distance from listing 100003 to every listing with usable coordinates."""
-    return recommend.listing_distances_from_anchor(_current(spark, folder), DEFAULT_ANCHOR)
+def listing_distances_from_anchor(spark: SparkSession, folder: str, anchor_id: int = DEFAULT_ANCHOR) -> DataFrame:
+    """Distance from the listing (100003) to every listing with usable coordinates."""
+    return recommend.listing_distances_from_anchor(_current(spark, folder), anchor_id)
 
 
-def alternatives_for_all_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """Top 5 alternatives within 1 km and 10% dearer for every listing."""
-    return recommend.alternatives_for_all_listings(_current(spark, folder), 10, 1, 5)
+def alternatives_for_all_listings(spark: SparkSession, folder: str, x_percent: float = 10, radius_km: float = 1,
+                                  n: int = 5) -> DataFrame:
+    """Top n (5) alternatives within radius_km (1) and x_percent (10%) dearer for every listing."""
+    return recommend.alternatives_for_all_listings(_current(spark, folder), x_percent, radius_km, n)
 
 
 # End-to-end jobs (outputs go to a fresh folder under spark.checkpoint.dir)

@@ -47,3 +47,13 @@ def test_ingest_run_writes_every_typed_table(spark, scratch_dir):
     assert set(counts) == {"listings", "reviews", "calendar", "neighbourhood_labels", "neighbourhoods",
                            "listing_neighbourhood", "alternatives"}
     assert counts["neighbourhoods"] == 76 and counts["listings"] == spark.read.parquet(f"{out}/listings").count()
+
+
+def test_entry_points_take_parameters(spark):
+    from staylens import queries
+
+    folder = tables("sf0.01")
+    wide = queries.alternative_listings(spark, folder, radius_km=50, n=3).collect()
+    assert len(wide) == 3 and [r.rank for r in wide] == [1, 2, 3]
+    assert queries.sample_listings(spark, folder, fraction=1.0).count() == queries.ingest_listings(spark, folder).count()
+    assert queries.review_gaps(spark, folder, min_gap_days=100_000).count() == 0
