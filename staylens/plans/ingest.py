@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import (
@@ -106,6 +106,11 @@ def neighbourhood_shapes(neighbourhoods: DataFrame) -> DataFrame:
     )
 
 
+def _size(array: Column) -> Column:
+    """Array length, NULL for a NULL array whatever the session's size-of-NULL rule."""
+    return F.when(array.isNotNull(), F.size(array)).cast("int")
+
+
 def neighbourhood_summary(neighbourhoods: DataFrame) -> DataFrame:
     """One row per feature: type, part, ring and position counts, bounding box."""
     shapes = neighbourhood_shapes(neighbourhoods)
@@ -118,9 +123,9 @@ def neighbourhood_summary(neighbourhoods: DataFrame) -> DataFrame:
         "neighbourhood",
         "neighbourhood_group",
         "geometry_type",
-        F.size("parts").cast("int").alias("parts"),
-        F.size(rings).cast("int").alias("rings"),
-        F.size(positions).cast("int").alias("positions"),
+        _size(F.col("parts")).alias("parts"),
+        _size(rings).alias("rings"),
+        _size(positions).alias("positions"),
         F.array_min(lons).alias("min_lon"),
         F.array_min(lats).alias("min_lat"),
         F.array_max(lons).alias("max_lon"),

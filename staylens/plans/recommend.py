@@ -46,7 +46,7 @@ def find_anchor(listings: DataFrame, anchor_id: int) -> Row:
 
 def shared_tokens(a: Column, b: Column) -> Column:
     """Number of distinct tokens two token arrays have in common (0 for NULL)."""
-    return F.coalesce(F.size(F.array_intersect(a, b)), F.lit(0)).cast("int")
+    return F.when(a.isNull() | b.isNull(), F.lit(0)).otherwise(F.size(F.array_intersect(a, b))).cast("int")
 
 
 def _tokens_literal(tokens: list[str] | None) -> Column:
