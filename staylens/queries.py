@@ -350,6 +350,13 @@ def neighbourhood_demand(spark: SparkSession, folder: str) -> DataFrame:
     return neighbourhoods.neighbourhood_demand(current, neighbourhoods.assign_neighbourhood(current, t.neighbourhoods))
 
 
+def neighbourhood_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked share of known listing-nights per assigned neighbourhood feature."""
+    t = _tables(spark, folder)
+    current = ingest.current_listings(t.listings)
+    return occupancy.neighbourhood_occupancy(t.calendar, neighbourhoods.assign_neighbourhood(current, t.neighbourhoods))
+
+
 # Amenities
 
 def listing_amenity_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,6 +502,7 @@ REFERENCE_SQL = {
     "amenities_by_neighbourhood": neighbourhoods.AMENITIES_BY_NEIGHBOURHOOD_SQL,
     "avg_price_by_neighbourhood": neighbourhoods.AVG_PRICE_BY_NEIGHBOURHOOD_SQL,
     "neighbourhood_demand": neighbourhoods.NEIGHBOURHOOD_DEMAND_SQL,
+    "neighbourhood_occupancy": occupancy.NEIGHBOURHOOD_OCCUPANCY_SQL,
     "listing_amenity_tokens": amenities.LISTING_AMENITY_TOKENS_SQL,
     "listing_amenities_exploded": amenities.LISTING_AMENITIES_EXPLODED_SQL,
     "amenity_frequency_by_city": amenities.AMENITY_FREQUENCY_BY_CITY_SQL,
