@@ -61,3 +61,24 @@ def test_results_before_any_batch_are_empty(spark, scratch_dir):
     assert reviews_stream.ingested_reviews(spark, missing).count() == 0
     assert reviews_stream.monthly_review_counts(spark, missing).count() == 0
     assert calendar_stream.booked_nights(spark, missing).columns == ["listing_id", "nights"]
+
+
+def test_compacted_totals_equal_full_totals(spark, scratch_dir):
+    from pyspark.sql.types import StructType
+
+    from staylens.streaming.common import compact_increments, sum_increments, totals_after_snapshot
+
+    work = os.path.join(scratch_dir, f"stream-{uuid.uuid4().hex}")
+    source, table, checkpoint = f"{work}/source", f"{work}/table", f"{work}/checkpoint"
+    schema = StructType.fromDDL(reviews_stream.MONTHLY_INCREMENT)
+    keys = ["listing_id", "month"]
+    assert compact_increments(spark, table, schema, keys, "reviews", f"{work}/empty-snapshot") is None
+    _arrive(spark, source, 1, BATCH_1, REVIEWS_RAW)
+    reviews_stream.count_monthly_reviews_stream(spark, f"{source}/*", table, checkpoint)
+    through = compact_increments(spark, table, schema, keys, "reviews", f"{work}/snapshot")
+    _arrive(spark, source, 2, BATCH_2 + BATCH_3, REVIEWS_RAW)
+    reviews_stream.count_monthly_reviews_stream(spark, f"{source}/*", table, checkpoint)
+    combined = totals_after_snapshot(spark, table, schema, keys, "reviews", f"{work}/snapshot", through)
+    full = sum_increments(spark, table, schema, keys, "reviews")
+    assert sorted(tuple(r) for r in combined.collect()) == sorted(tuple(r) for r in full.collect())
+    assert through == 0
