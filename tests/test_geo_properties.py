@@ -115,3 +115,17 @@ def test_radius_grid_finds_every_close_pair(spark, radius_km):
         (a, b) for a, la, oa in points for b, lb, ob in points if python_haversine(la, oa, lb, ob) <= radius_km
     }
     assert got == expected
+
+
+def test_polygon_split_at_antimeridian(spark):
+    # A made-up island straddling 180 degrees, split into two parts as GeoJSON asks.
+    east = [(179.5, -17.0), (180.0, -17.0), (180.0, -16.0), (179.5, -16.0), (179.5, -17.0)]
+    west = [(-180.0, -17.0), (-179.5, -17.0), (-179.5, -16.0), (-180.0, -16.0), (-180.0, -17.0)]
+    shp = spark.createDataFrame(
+        [(0, [[[list(p) for p in east]], [[list(p) for p in west]]])], "feature_idx int, parts array<array<array<array<double>>>>"
+    )
+    pts = spark.createDataFrame(
+        [(1, 179.9, -16.5), (2, -179.9, -16.5), (3, 178.0, -16.5), (4, -179.9, -15.0)], "id int, longitude double, latitude double"
+    )
+    got = {r.id for r in points_in_polygons(pts, shp).collect()}
+    assert got == {1, 2}
