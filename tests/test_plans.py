@@ -50,3 +50,10 @@ def test_date_filter_reaches_the_scan(spark, folder):
 def test_only_needed_columns_are_read(spark, folder):
     text = plan(queries.reviewer_bookings_by_city(spark, folder))
     assert "comments" not in text
+
+
+def test_single_anchor_search_is_one_scan_with_a_map_side_top_n(spark, folder):
+    text = plan(queries.alternative_listings(spark, folder))
+    assert "TakeOrderedAndProject" in text
+    assert not any(join in text for join in ("HashJoin", "SortMergeJoin", "NestedLoopJoin"))
+    assert text.count("FileScan parquet") == 1
