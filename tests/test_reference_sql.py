@@ -26,9 +26,11 @@ def folder_and_views(request):
 @pytest.mark.parametrize("name", sorted(set(queries.REFERENCE_SQL) - JOBS))
 def test_query_matches_reference(spark, folder_and_views, name):
     folder, con = folder_and_views
-    got = spark_rows(getattr(queries, name)(spark, folder))
+    df = getattr(queries, name)(spark, folder)
+    got = spark_rows(df)
     expected = reference_rows(con, queries.REFERENCE_SQL[name])
     assert diff(got, expected) is None, diff(got, expected)
+    assert df.columns == [c[0] for c in con.execute(queries.REFERENCE_SQL[name]).description]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
