@@ -48,3 +48,13 @@ def test_price_quantiles_within_rank_error(spark):
             slack = math.ceil(n / 10_000) + 1
             allowed = values[max(0, target - slack):min(n, target + slack + 1)]
             assert min(allowed) <= got <= max(allowed), (key, q)
+
+
+def test_sketch_result_schemas(spark):
+    folder = tables("sf0.01")
+    profile = queries.approx_column_distinct_counts(spark, folder)
+    reviewers = queries.approx_distinct_reviewers_by_city(spark, folder)
+    quantiles = queries.price_quantiles_by_city(spark, folder)
+    assert profile.schema.simpleString() == "struct<column:string,distinct_values:double>"
+    assert reviewers.schema.simpleString() == "struct<city:string,reviewers:double>"
+    assert quantiles.columns == ["city", "room_type", "listings", "p25", "median", "p75"]
