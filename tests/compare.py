@@ -51,6 +51,12 @@ def reference_rows(con, sql):
     return con.execute(sql).fetchall()
 
 
+def reference_result(con, sql):
+    """Rows and column names of one execution of the SQL."""
+    cursor = con.execute(sql)
+    return cursor.fetchall(), [c[0] for c in cursor.description]
+
+
 def diff(spark_result, reference_result, limit=5):
     a, b = rows_key(spark_result), rows_key(reference_result)
     if a == b:

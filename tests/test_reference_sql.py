@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from compare import diff, duckdb_views, reference_rows, spark_rows
+from compare import diff, duckdb_views, reference_result, reference_rows, spark_rows
 from conftest import DATA_ROOT, tables
 from staylens import queries
 
@@ -28,9 +28,9 @@ def test_query_matches_reference(spark, folder_and_views, name):
     folder, con = folder_and_views
     df = getattr(queries, name)(spark, folder)
     got = spark_rows(df)
-    expected = reference_rows(con, queries.REFERENCE_SQL[name])
+    expected, columns = reference_result(con, queries.REFERENCE_SQL[name])
     assert diff(got, expected) is None, diff(got, expected)
-    assert df.columns == [c[0] for c in con.execute(queries.REFERENCE_SQL[name]).description]
+    assert df.columns == columns
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
