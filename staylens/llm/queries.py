@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (
-    chat, packing, page_text, quality_classifier, quality_rules, source_mixing, token_shards, url_filter, vector_search,
+    chat, packing, page_text, quality_classifier, quality_rules, shingle_join, source_mixing,
+    token_shards, url_filter, vector_search,
 )
 from staylens.sources.workspace import fresh_folder
 
@@ -80,3 +81,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page, and its length in characters."""
     extracted = page_text.extract_main_text(_table(spark, folder, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return shingle_join.similar_documents(_table(spark, folder, "documents"))

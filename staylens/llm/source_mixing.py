@@ -121,20 +121,24 @@ def _with_source(rows: DataFrame, by_source: DataFrame, how: str = "inner") -> D
     return rows.join(keyed, F.col("source").eqNullSafe(F.col("of_source")), how).drop("of_source")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """A text up to its ``count``-th word. Possessive matching takes any number of words."""
+    pattern = F.concat(F.lit(r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), count, F.lit("}+"))
+    return F.regexp_extract(text, pattern, 0)
+
+
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     """The mixed corpus: ``documents`` with a row for every time the mix takes one.
 
     A document taken partly ends after its last word taken; one not taken goes.
-    Documents and mix must hold each ``doc_id`` once.
+    Each ``doc_id`` must be in ``documents`` and ``mix`` once.
     """
-    taken = mix.where("taken > 0").select(F.col("doc_id").alias("of_doc"), "size", "taken")
-    part = F.when(F.col("left") >= F.col("size"), F.col("text")).otherwise(
-        F.regexp_extract("text", F.concat(F.lit(r"(?s)^([\x20\x09-\x0D]*(?:[^\x20\x09-\x0D]+[\x20\x09-\x0D]*){"), F.col("left"), F.lit("})")), 1))
-    rounds = F.explode(F.sequence(F.lit(0), F.expr("CAST((taken - 1) div size AS INT)")))
-    return (
-        documents.join(taken, F.col("doc_id") == F.col("of_doc"))
-        .withColumn("round", rounds)
-        .withColumn("left", F.least(F.col("size"), F.col("taken") - F.col("round") * F.col("size")))
-        .withColumn("text", part)
-        .select(*documents.columns)
-    )
+    taken = mix.where("taken > 0").select(F.col("doc_id").alias("mixed_doc_id"), "size", "taken")
+    words = F.explode(F.transform(
+        F.sequence(F.lit(0), F.expr("(taken - 1) div size")),
+        lambda turn: F.least(F.col("size"), F.col("taken") - turn * F.col("size")))).alias("mixed_words")
+    turns = taken.select("mixed_doc_id", "size", words)
+    text = F.when(F.col("mixed_words") < F.col("size"), first_words(F.col("text"), F.col("mixed_words").cast("string")))
+    mixed = documents.join(turns, documents["doc_id"] == F.col("mixed_doc_id"))
+    columns = [text.otherwise(F.col("text")).alias("text") if name == "text" else documents[name] for name in documents.columns]
+    return mixed.select(*columns)
