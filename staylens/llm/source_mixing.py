@@ -124,7 +124,7 @@ def _with_source(rows: DataFrame, by_source: DataFrame, how: str = "inner") -> D
 def first_words(text: Column, count: Column) -> Column:
     """A text up to its ``count``-th word. Possessive matching takes any number of words."""
     pattern = F.concat(F.lit(r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){"), count, F.lit("}+"))
-    return F.regexp_extract(text, pattern, 0)
+    return F.call_function("regexp_extract", text, pattern, F.lit(0))
 
 
 def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
