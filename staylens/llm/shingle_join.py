@@ -31,6 +31,8 @@ COUNTERS, SLICES = 1 << 20, 16
 FILTER_BITS = 1 << 26
 #: The most shared prefix shingles that a document asks for.
 MOST_MATCHES = 4
+#: Leaders are asked again until fewer than one in so many of their pairs link.
+WORTHWHILE = 100
 #: Documents compared with the same leader in one task, and ids that are broadcast at most (24 bytes each).
 MEMBERS_PER_TASK, BROADCAST_IDS = 500, 1_000_000
 
@@ -242,8 +244,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
             roots = connected_components(links)
         if list_all:
             break
-        # Leaders are worth another round while most of their pairs link.
-        round_, list_all = round_ + 1, 2 * similar <= asked
+        # Leaders are worth another round while a fair part of their pairs link.
+        round_, list_all = round_ + 1, WORTHWHILE * similar <= asked
 
     named = classes if roots is None else classes.join(roots, F.col("class") == F.col("node"), "left").drop("node")
     root = F.col("class") if roots is None else F.coalesce("root", "class")
@@ -269,7 +271,9 @@ def _entries_apart(entries: DataFrame, roots: DataFrame | None, round_: int) ->
     else:
         joined = entries.join(roots, F.col("class") == F.col("node"), "left").drop("node")
         rooted = joined.withColumn("root", F.coalesce("root", "class"))
-    leader = F.min_by(F.struct("class", "root", "n_shingles"), F.xxhash64("class", F.lit(round_)))
+    # Members of the lowest group lead in turn, so that a large group soon takes in all its near copies.
+    turn = F.struct("root", F.xxhash64("class", "shingle", F.lit(round_)))
+    leader = F.min_by(F.struct("class", "root", "n_shingles"), turn)
     apart = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader.alias("leader"))
     return rooted.join(apart.where("low < high").select("shingle", "leader"), "shingle")
 
@@ -294,6 +298,8 @@ def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
         F.col("matches").alias("matches_b"))
     met = meetings.join(ours, ["shingle", "root"]).join(others, ["shingle", "other"]).where(
         _alike_in_size("n_shingles", "n_b", percent))
-    return met.groupBy("a", "b").agg(
-        F.count("*").alias("shared"), F.first(F.least("matches", "matches_b")).alias("asked"),
-    ).where("shared >= asked").select("a", "b")
+    # Beyond the shorter prefix, two sets share no more than what is left of one of them.
+    left = "greatest({0} * n_shingles div 100 - matches, {0} * n_b div 100 - matches_b)"
+    total = f"({percent} * (n_shingles + n_b) + {99 + percent}) div {100 + percent}"
+    return met.groupBy("a", "b", "n_shingles", "n_b", "matches", "matches_b").agg(F.count("*").alias("shared")).where(
+        f"shared >= greatest(least(matches, matches_b), {total} - {left.format(percent)} - 1)").select("a", "b")
