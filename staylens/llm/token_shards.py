@@ -31,7 +31,7 @@ from staylens.llm.word_encoding import word_encoder
 
 MAGIC = b"IDSHARD1"
 HEADER = struct.Struct("<8s4q")
-KEYS_PER_BUCKET = 4
+KEYS_PER_BUCKET = 2
 MISSING = np.iinfo(np.int64).min
 
 
@@ -46,33 +46,38 @@ def mixed(values: np.ndarray) -> np.ndarray:
 def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bucket displacements, and the slot of each of the distinct ``keys``.
 
-    Buckets are placed from the fullest on: a bucket's displacement is the first
-    that sends all its keys to free slots. One-key buckets come last and name a
-    free slot outright, as a negative number.
+    Buckets are placed from the fullest on, all of one size at once: those that the
+    next displacement sends to free slots of their own keep it, the rest try on.
+    One-key buckets come last and name a free slot outright, as a negative number.
     """
     n = len(keys)
     hashes = mixed(keys)
-    buckets = (hashes % np.uint64(max(1, -(-n // KEYS_PER_BUCKET)))).astype(np.int64)
     displacements = np.zeros(max(1, -(-n // KEYS_PER_BUCKET)), np.int32)
+    buckets = (hashes % np.uint64(len(displacements))).astype(np.int64)
     slots = np.zeros(n, np.int64)
-    free = np.ones(n, bool)
+    free, claimed = np.ones(n, bool), np.full(n, -1)
     order = np.argsort(buckets, kind="stable")
     counts = np.bincount(buckets, minlength=len(displacements))
-    ends = np.cumsum(counts)
-    for bucket in np.argsort(-counts, kind="stable"):
-        members = order[ends[bucket] - counts[bucket]:ends[bucket]]
-        if len(members) < 2:
-            break
-        own = hashes[members]
-        for displacement in range(1, np.iinfo(np.int32).max):
-            tried = (mixed(own ^ np.uint64(displacement)) % np.uint64(n)).astype(np.int64)
-            if free[tried].all() and len(set(tried.tolist())) == len(tried):
-                break
-        displacements[bucket], slots[members], free[tried] = displacement, tried, False
+    firsts = np.cumsum(counts) - counts
+    for size in range(counts.max(initial=0), 1, -1):
+        waiting = np.flatnonzero(counts == size)
+        displacement = 0
+        while len(waiting):
+            displacement += 1
+            members = order[firsts[waiting, None] + np.arange(size)]
+            tried = (mixed(hashes[members] ^ np.uint64(displacement)) % np.uint64(n)).astype(np.int64)
+            row = np.broadcast_to(np.arange(len(waiting))[:, None] * size + np.arange(size), tried.shape)
+            fits = free[tried].all(axis=1)
+            claimed[tried[fits]] = row[fits]  # the last claim of a slot holds
+            fits &= (claimed[tried] == row).all(axis=1)
+            displacements[waiting[fits]] = displacement
+            slots[members[fits]] = tried[fits]
+            free[tried[fits]] = False
+            waiting = waiting[~fits]
     single = np.flatnonzero(counts == 1)
     left = np.flatnonzero(free)
     displacements[single] = -left - 1
-    slots[order[ends[single] - 1]] = left
+    slots[order[firsts[single]]] = left
     return displacements, slots
 
 
