@@ -133,12 +133,12 @@ def repeat_documents(documents: DataFrame, mix: DataFrame) -> DataFrame:
     A document taken partly ends after its last word taken; one not taken goes.
     Each ``doc_id`` must be in ``documents`` and ``mix`` once.
     """
-    taken = mix.where("taken > 0").select(F.col("doc_id").alias("mixed_doc_id"), "size", "taken")
     words = F.explode(F.transform(
         F.sequence(F.lit(0), F.expr("(taken - 1) div size")),
-        lambda turn: F.least(F.col("size"), F.col("taken") - turn * F.col("size")))).alias("mixed_words")
-    turns = taken.select("mixed_doc_id", "size", words)
-    text = F.when(F.col("mixed_words") < F.col("size"), first_words(F.col("text"), F.col("mixed_words").cast("string")))
+        lambda turn: F.least(F.col("size"), F.col("taken") - turn * F.col("size"))))
+    turns = mix.where("taken > 0").select(
+        F.col("doc_id").alias("mixed_doc_id"), F.col("size").alias("mixed_size"), words.alias("mixed_words"))
+    text = F.when(F.col("mixed_words") < F.col("mixed_size"), first_words(F.col("text"), F.col("mixed_words").cast("string")))
     mixed = documents.join(turns, documents["doc_id"] == F.col("mixed_doc_id"))
     columns = [text.otherwise(F.col("text")).alias("text") if name == "text" else documents[name] for name in documents.columns]
     return mixed.select(*columns)

@@ -207,8 +207,10 @@ def read_token_digests(spark: SparkSession, path: str) -> DataFrame:
                     "ids_crc32": [zlib.crc32(shard.ids(row).astype("<u4").tobytes()) for row in found],
                 })
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    before = F.sum(F.col("n_ids").cast("long")).over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select(
+        F.regexp_extract("path", "/shard=([^/]+)", 1).alias("shard"),
+        F.regexp_extract("path", "/n_ids=([0-9]+)", 1).cast("long").alias("n_ids"), "content")
+    before = F.sum("n_ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1))
     starts = files.select("shard", "n_ids").select("shard", F.coalesce(before, F.lit(0)).alias("before"))
     return (
         files.select("shard", "content")
