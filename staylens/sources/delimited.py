@@ -61,11 +61,12 @@ def write_report(df: DataFrame, path: str, sep: str = ",", order: Sequence[str]
     the data is written by every task in parallel as part files, each with
     its own header, which ``read_report`` reads back as one table. Fails when
     ``path`` exists. Values holding the separator, quotes or line
-    breaks are quoted, with quotes doubled, so text reads back unchanged; NULL
-    is written as an empty field and a blank value as ``""``, and both read
-    back as NULL.
+    breaks are quoted, with quotes doubled, and outer spaces are kept; NULL is
+    written as an empty field and a blank value as ``""``. ``read_report`` gives
+    all of them back unchanged. Only the write is done by one task: the rows are
+    computed in parallel and sent to it.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     if order:
         out = out.sortWithinPartitions(*order)
     (
@@ -74,6 +75,8 @@ def write_report(df: DataFrame, path: str, sep: str = ",", order: Sequence[str]
         .option("sep", sep)
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -87,5 +90,7 @@ def read_report(spark: SparkSession, path: str, schema: StructType, sep: str = "
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", True)
+        # Any name for NULL but the blank text keeps the two apart.
+        .option("nullValue", "\0")
         .csv(path)
     )

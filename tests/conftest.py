@@ -1,7 +1,4 @@
-"""Shared fixtures: one local Spark session and the test table folders.
-
-TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
@@ -14,12 +11,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def tables(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_folders import tables
 from staylens import queries
 from staylens.plans import ingest
 

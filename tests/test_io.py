@@ -45,14 +45,11 @@ def test_unquoted_export_keeps_every_field(spark, scratch_dir):
 
 def test_report_round_trip_with_commas_quotes_and_breaks(spark, scratch_dir):
     schema = StructType([StructField("listings_id", StringType()), StructField("neighbourhood", StringType())])
-    values = [("1", 'Old Town, "East"'), ("2", "Line\nbreak"), ("3", ""), ("4", None)]
+    values = [("1", 'Old Town, "East"'), ("2", "Line\nbreak"), ("3", ""), ("4", None), ("5", "  Elm ")]
     df = spark.createDataFrame(values, schema)
     path = fresh(scratch_dir, "report")
     write_report(df, path)
-    # Text survives exactly; a blank value reads back as NULL, like a missing one.
-    assert sorted(tuple(r) for r in read_report(spark, path, schema).collect()) == [
-        ("1", 'Old Town, "East"'), ("2", "Line\nbreak"), ("3", None), ("4", None)
-    ]
+    assert sorted(tuple(r) for r in read_report(spark, path, schema).collect()) == values
     assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
     with pytest.raises(Exception):
         write_report(df, path)
@@ -107,7 +104,7 @@ def test_views_for_sql(spark):
 def test_listing_sample_keeps_tables_consistent(spark):
     from pyspark.sql import functions as F
 
-    from conftest import tables
+    from table_folders import tables
     from staylens.sources.tables import RentalTables
 
     full = RentalTables.read(spark, tables("sf0.01"))

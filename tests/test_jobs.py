@@ -7,7 +7,7 @@ import uuid
 
 import pytest
 
-from conftest import tables
+from table_folders import tables
 from staylens import jobs
 from staylens.plans.recommend import UnknownListingError
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import tables
+from table_folders import tables
 from staylens import queries
 
 PYTHON_ALLOWED = {"city_spelling_variants"}

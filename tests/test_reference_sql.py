@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import diff, duckdb_views, reference_result, reference_rows, spark_rows
-from conftest import DATA_ROOT, tables
+from table_folders import DATA_ROOT, tables
 from staylens import queries
 
 FOLDERS = [tables("sf0.01")]
