@@ -25,7 +25,7 @@ def word_count(text: Column) -> Column:
 
 def letter_weight(text: Column) -> Column:
     """A quality weight between 0.2 and 1: the share of letters and spaces."""
-    plain = F.length(F.regexp_replace(text, r"[^\p{L} ]+", "")) / F.length(text)
+    plain = F.length(F.regexp_replace(text, r"[^\p{L} ]+", "")) / F.greatest(F.length(text), F.lit(1))
     return F.lit(0.2) + F.coalesce(plain, F.lit(0.0)) * 0.8
 
 
