@@ -32,7 +32,7 @@ FILTER_BITS = 1 << 26
 #: The most shared prefix shingles that a document asks for.
 MOST_MATCHES = 4
 #: Leaders are asked again until fewer than one in so many of their pairs link.
-WORTHWHILE = 100
+WORTHWHILE = 10
 #: Documents compared with the same leader in one task, and ids that are broadcast at most (24 bytes each).
 MEMBERS_PER_TASK, BROADCAST_IDS = 500, 1_000_000
 
@@ -119,8 +119,13 @@ def shingle_sets(texts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray | N
 
 
 def prefix_entries(texts: DataFrame, counters, size: int, percent: int, shared=None) -> DataFrame:
-    """Every document's prefix shingles: ``shingle``, ``class``, ``n_shingles`` and
-    ``matches``; with ``shared``, only those that its bits let through."""
+    """Every document's prefix shingles: ``shingle``, ``class`` and its ``reach``; with
+    ``shared``, only those that its bits let through.
+
+    ``reach`` bounds what the document can share with a partner that has this shingle:
+    its number of shingles (``low`` and ``high``), how many of them are ``left`` from
+    this one on in the common order, and the ``matches`` it asks for.
+    """
 
     def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         usual = counters.value.mean()
@@ -130,15 +135,18 @@ def prefix_entries(texts: DataFrame, counters, size: int, percent: int, shared=N
                 found = shingles(text, size)
                 if len(found):
                     first, matches = prefix(found, counters.value, usual, percent)
+                    left = np.arange(len(found), len(found) - len(first), -1, np.int32)
                     if shared is not None:
                         place = first % np.uint64(FILTER_BITS)
                         bits = shared.value[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)
-                        first = first[(bits & 1).astype(bool)]
-                    rows.append((first.astype(np.int64), set_class(found), len(found), matches))
-            yield pd.DataFrame(rows, columns=["shingles", "class", "n_shingles", "matches"])
+                        some = (bits & 1).astype(bool)
+                        first, left = first[some], left[some]
+                    rows.append((first.astype(np.int64), left, set_class(found), len(found), matches))
+            yield pd.DataFrame(rows, columns=["shingle", "left", "class", "n", "matches"])
 
-    found = texts.select("text").mapInPandas(entries, "shingles array<long>, class long, n_shingles long, matches int")
-    return found.select(F.explode("shingles").alias("shingle"), "class", "n_shingles", "matches")
+    found = texts.select("text").mapInPandas(entries, "shingle array<long>, left array<int>, class long, n int, matches int")
+    return found.select(F.explode(F.arrays_zip("shingle", "left")).alias("at"), "class", "n", "matches").select(
+        "at.shingle", "class", F.struct(F.col("n").alias("low"), F.col("n").alias("high"), "at.left", "matches").alias("reach"))
 
 
 def _shared_filter(shared: DataFrame) -> np.ndarray:
@@ -258,9 +266,16 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         F.when(alone | F.col("doc_id").isNull(), F.col("doc_id")).otherwise(F.col("component")).alias("component_id"))
 
 
-def _alike_in_size(a: str, b: str, percent: int) -> Column:
-    """Sets of these sizes can be similar enough."""
-    return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether documents within these reaches can be similar enough, judged by one shared shingle.
+
+    Sizes must be alike. Of the shingles that similar sets share, each of the first few,
+    in the common order, leaves enough behind it in both sets to make up the overlap.
+    """
+    return F.expr(f"""
+        100 * {a}.high >= {percent} * {b}.low AND 100 * {b}.high >= {percent} * {a}.low
+        AND ({percent} * ({a}.low + {b}.low) + {99 + percent}) div {100 + percent}
+            < least({a}.matches, {b}.matches) + least({a}.left, {b}.left)""")
 
 
 def _entries_apart(entries: DataFrame, roots: DataFrame | None, round_: int) -> DataFrame:
@@ -273,14 +288,14 @@ def _entries_apart(entries: DataFrame, roots: DataFrame | None, round_: int) ->
         rooted = joined.withColumn("root", F.coalesce("root", "class"))
     # Members of the lowest group lead in turn, so that a large group soon takes in all its near copies.
     turn = F.struct("root", F.xxhash64("class", "shingle", F.lit(round_)))
-    leader = F.min_by(F.struct("class", "root", "n_shingles"), turn)
+    leader = F.min_by(F.struct("class", "root", "reach"), turn)
     apart = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader.alias("leader"))
     return rooted.join(apart.where("low < high").select("shingle", "leader"), "shingle")
 
 
 def _pairs_with_leaders(entries: DataFrame, percent: int) -> DataFrame:
     """Each document with the leader of another group that it shares most shingles with."""
-    met = entries.where("root <> leader.root").where(_alike_in_size("n_shingles", "leader.n_shingles", percent))
+    met = entries.where("root <> leader.root").where(_may_link("reach", "leader.reach", percent))
     counted = met.groupBy(F.col("class").alias("a"), F.col("leader.class").alias("b")).agg(F.count("*").alias("n"))
     return counted.groupBy("a").agg(F.max_by("b", F.struct("n", "b")).alias("b"))
 
@@ -288,18 +303,20 @@ def _pairs_with_leaders(entries: DataFrame, percent: int) -> DataFrame:
 def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
     """Pairs of documents in different groups that share enough prefix shingles.
 
-    Groups meet first, by shingle, so that members of one group never meet.
+    Groups meet first, by shingle, so that members of one group never meet. The widest
+    reach of a group's members tells which groups, and then which members, can link.
     """
-    groups = entries.select("shingle", "root").distinct()
-    meetings = groups.join(groups.withColumnRenamed("root", "other"), "shingle").where("root < other")
-    ours = entries.select("shingle", "root", F.col("class").alias("a"), "n_shingles", "matches")
-    others = entries.select(
-        "shingle", F.col("root").alias("other"), F.col("class").alias("b"), F.col("n_shingles").alias("n_b"),
-        F.col("matches").alias("matches_b"))
-    met = meetings.join(ours, ["shingle", "root"]).join(others, ["shingle", "other"]).where(
-        _alike_in_size("n_shingles", "n_b", percent))
-    # Beyond the shorter prefix, two sets share no more than what is left of one of them.
-    left = "greatest({0} * n_shingles div 100 - matches, {0} * n_b div 100 - matches_b)"
-    total = f"({percent} * (n_shingles + n_b) + {99 + percent}) div {100 + percent}"
-    return met.groupBy("a", "b", "n_shingles", "n_b", "matches", "matches_b").agg(F.count("*").alias("shared")).where(
-        f"shared >= greatest(least(matches, matches_b), {total} - {left.format(percent)} - 1)").select("a", "b")
+    widest = F.struct(*(how(f"reach.{name}").alias(name) for name, how in (
+        ("low", F.min), ("high", F.max), ("left", F.max), ("matches", F.max))))
+    groups = entries.groupBy("shingle", "root").agg(widest.alias("ours"))
+    others = groups.select("shingle", F.col("root").alias("other"), F.col("ours").alias("theirs"))
+    meetings = groups.join(others, "shingle").where("root < other").where(_may_link("ours", "theirs", percent))
+    a = entries.select("shingle", "root", F.col("class").alias("a"), F.col("reach").alias("of_a"))
+    b = entries.select("shingle", F.col("root").alias("other"), F.col("class").alias("b"), F.col("reach").alias("of_b"))
+    met = (
+        meetings.join(a, ["shingle", "root"]).where(_may_link("of_a", "theirs", percent))
+        .join(b, ["shingle", "other"]).where(_may_link("of_a", "of_b", percent))
+    )
+    return met.groupBy("a", "b").agg(
+        F.count("*").alias("shared"), F.first(F.least("of_a.matches", "of_b.matches")).alias("matches")
+    ).where("shared >= matches").select("a", "b")
