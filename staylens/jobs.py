@@ -6,24 +6,27 @@ Run from the command line::
     python -m staylens.jobs reports        TABLES OUT
     python -m staylens.jobs neighbourhoods TABLES OUT
     python -m staylens.jobs amenities      TABLES OUT
+    python -m staylens.jobs saved-map      TABLES MAP
     python -m staylens.jobs alternatives   TABLES OUT LISTING_ID DATE X_PERCENT Y_KM N
 
 ``TABLES`` holds the raw tables as ``<name>.parquet``; ``OUT`` must be a
-shared folder and is created by the job.
+shared folder and is created by the job. ``MAP`` is an existing
+listing-to-neighbourhood file, from which ``saved-map`` lists amenities.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from .plans import guests, income, ingest, market, neighbourhoods, profile, recommend
+from .plans import guests, income, ingest, market, neighbourhoods, profile, recommend, stays
+from .refresh import TypedTables, city_market, merge_delivery
 from .sources.delimited import read_report, write_report
 from .sources.tables import RentalTables
 from .sources.workspace import fresh_folder
@@ -96,9 +99,14 @@ def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None)
     tables = RentalTables.read(spark, folder)
     current = _staged(spark, ingest.current_listings(tables.listings), f"{out}/_stage/listings")
     reviews = _staged(spark, guests.guest_reviews(tables.reviews), f"{out}/_stage/reviews")
+    profiled = ("column_distinct_counts", "2b.csv", profile.column_distinct_counts(tables.listings), ["column"])
+    return _write_reports(spark, [profiled, *_market_reports(current, reviews, tables.calendar)], out)
+
+
+def _market_reports(current: DataFrame, reviews: DataFrame, calendar: DataFrame) -> list[tuple]:
+    """Every report that typed listings and distinct reviews can answer."""
     # Each report with the file name it is published under.
-    reports = [
-        ("column_distinct_counts", "2b.csv", profile.column_distinct_counts(tables.listings), ["column"]),
+    return [
         ("city_count", "2c_p1.csv", market.city_count(current), None),
         ("city_names", "2c_p2.csv", market.city_names(current), ["city"]),
         ("avg_price_by_city", "3a.csv", market.avg_price_by_city(current), None),
@@ -108,12 +116,16 @@ def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None)
         ("annual_spend_by_city", "3e.csv", market.annual_spend_by_city(current), ["city"]),
         ("listings_per_host", "4a.csv", market.listings_per_host(current), None),
         ("multi_listing_host_pct", "4b.csv", market.multi_listing_host_pct(current), None),
-        ("top_hosts_by_income", "4c.csv", income.top_hosts_by_income(current, tables.calendar), None),
+        ("top_hosts_by_income", "4c.csv", income.top_hosts_by_income(current, calendar), None),
         ("top_reviewers_by_city", "5a.csv", guests.top_reviewers_by_city(reviews, current, already_distinct=True),
          ["city"]),
         ("top_spending_guest", "5b.csv", guests.top_spending_guest(reviews, current, already_distinct=True), None),
     ]
 
+
+def _write_reports(spark: SparkSession, reports: list[tuple], out: str) -> DataFrame:
+    """Write (name, file, rows, order) reports below ``out`` and count what the files hold."""
+
     def write_one(report: tuple) -> tuple[str, str, int]:
         name, file_name, df, order = report
         path = f"{out}/{file_name}"
@@ -150,6 +162,40 @@ RENTAL_REPORTS_RUN_SQL = "\nUNION ALL\n".join(
 )
 
 
+def market_refresh_run(spark: SparkSession, deliveries: Iterable[RentalTables], out: str | None = None) -> DataFrame:
+    """Merge deliveries of raw rows into typed tables, then report from those alone.
+
+    Version i of the tables is written to ``<out>/tables/v<i>`` and the market
+    reports to ``<out>/reports``. Returns the market figures of every city.
+    """
+    out = out or fresh_folder(spark, "market-refresh")
+    stored = None
+    for step, delivery in enumerate(deliveries, start=1):
+        stored = merge_delivery(spark, delivery, f"{out}/tables/v{step:05d}", stored)
+    if stored is None:
+        raise ValueError("no delivery was given")
+    reports_from_typed(spark, stored, f"{out}/reports")
+    return city_market(stored)
+
+
+def reports_from_typed(spark: SparkSession, tables: TypedTables, out: str) -> DataFrame:
+    """The listing, host and guest reports from stored typed tables.
+
+    The column profile is left out: it describes raw rows. Returns (report, file, rows).
+    """
+    return _write_reports(spark, _market_reports(tables.listings, tables.reviews, tables.booked_calendar()), out)
+
+
+def guests_also_stayed_run(spark: SparkSession, folder: str, out: str | None = None, n: int = 5,
+                           min_shared: int = 2) -> DataFrame:
+    """Write the table of listings that share guests, best first, and read it back."""
+    out = out or fresh_folder(spark, "guests-also-stayed")
+    tables = RentalTables.read(spark, folder)
+    pairs = stays.listing_guests(tables.reviews, ingest.current_listings(tables.listings))
+    guest_lists = _staged(spark, pairs, f"{out}/_stage/guests")
+    return _staged(spark, stays.guests_also_stayed(guest_lists, n, min_shared), f"{out}/recommendations")
+
+
 def _write_map(assignments: DataFrame, path: str) -> None:
     # One row per listing: written in parallel, not funnelled into one file.
     write_report(assignments.selectExpr("id AS listings_id", "neighbourhood"), path, single_file=False)
@@ -173,8 +219,18 @@ def amenities_by_neighbourhood_run(spark: SparkSession, folder: str, out: str |
     current = ingest.current_listings(tables.listings)
     path = f"{out}/listing_neighbourhood.csv"
     _write_map(neighbourhoods.assign_neighbourhood(current, tables.neighbourhoods), path)
-    assignments = read_report(spark, path, MAP_SCHEMA).withColumnRenamed("listings_id", "id")
-    return neighbourhoods.amenities_by_neighbourhood(current, assignments)
+    return amenities_from_saved_map(spark, folder, path)
+
+
+def amenities_from_saved_map(spark: SparkSession, folder: str, map_path: str) -> DataFrame:
+    """Amenities per name of an existing listing-to-neighbourhood file.
+
+    The file has the columns listings_id and neighbourhood, as the jobs here write
+    it. A listing recorded under several names counts for each of them.
+    """
+    saved = read_report(spark, map_path, MAP_SCHEMA).withColumnRenamed("listings_id", "id")
+    current = ingest.current_listings(RentalTables.read(spark, folder).listings)
+    return neighbourhoods.amenities_by_neighbourhood(saved.join(current.select("id", "amenities"), "id"))
 
 
 @dataclass(frozen=True)
@@ -233,6 +289,7 @@ def main(argv: Sequence[str]) -> int:
         "reports": lambda s: rental_reports_run(s, folder, out),
         "neighbourhoods": lambda s: neighbourhood_assignment_run(s, folder, out),
         "amenities": lambda s: amenities_by_neighbourhood_run(s, folder, out),
+        "saved-map": lambda s: amenities_from_saved_map(s, folder, out),
         "alternatives": lambda s: alternatives_run(s, folder, rest, out),
     }
     if job not in runs:

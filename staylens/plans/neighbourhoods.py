@@ -7,16 +7,19 @@ by even-odd ray casting over every ring of every part, holes included.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import usable_coordinates
 from ..functions.numeric import exact_decimal, floor_percent, round_ratio
-from ..operators.ranking import first_per_key
+from ..operators.ranking import first_per_key, top_n_per_group
+from ..operators.skew import spread_join
 from ..operators.spatial import DEFAULT_CELL_DEG, points_in_polygons
-from .ingest import neighbourhood_shapes
-from .market import NIGHTS_PER_STAY, REVIEW_RATE, nights_numerator
-from .sqltext import ASSIGNMENT_CTE, cents, half_up_hundredths
+from .ingest import distinct_reviews, neighbourhood_shapes
+from .market import NIGHTS_PER_STAY, QUANTILE_ACCURACY, REVIEW_RATE, nights_numerator
+from .sqltext import ASSIGNMENT_CTE, DISTINCT_REVIEWS_CTE, cents, half_up_hundredths
 
 
 def placed_listings(listings: DataFrame) -> DataFrame:
@@ -24,18 +27,25 @@ def placed_listings(listings: DataFrame) -> DataFrame:
     return listings.where(usable_coordinates(F.col("latitude"), F.col("longitude")))
 
 
-def listing_polygon_hits(listings: DataFrame, neighbourhoods: DataFrame,
-                         cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """Every (listing, feature) pair where the feature contains the listing."""
-    points = placed_listings(listings).select("id", "longitude", "latitude")
+def listing_polygon_hits(listings: DataFrame, neighbourhoods: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
+                         carry: Sequence[str] = ()) -> DataFrame:
+    """Every (listing, feature) pair where the feature contains the listing.
+
+    ``carry`` names columns of ``listings`` to keep beside the pair.
+    """
+    points = placed_listings(listings).select("id", "longitude", "latitude", *carry)
     hits = points_in_polygons(points, neighbourhood_shapes(neighbourhoods), cell_deg=cell_deg)
-    return hits.select("id", "feature_idx", "neighbourhood", "neighbourhood_group")
+    return hits.select("id", "feature_idx", "neighbourhood", "neighbourhood_group", *carry)
 
 
-def assign_neighbourhood(listings: DataFrame, neighbourhoods: DataFrame,
-                         cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
-    """Each contained listing with its first containing feature in file order."""
-    hits = listing_polygon_hits(listings, neighbourhoods, cell_deg)
+def assign_neighbourhood(listings: DataFrame, neighbourhoods: DataFrame, cell_deg: float = DEFAULT_CELL_DEG,
+                         carry: Sequence[str] = ()) -> DataFrame:
+    """Each contained listing with its first containing feature in file order.
+
+    Reports per neighbourhood ``carry`` the listing columns they need, so the
+    listings are read once.
+    """
+    hits = listing_polygon_hits(listings, neighbourhoods, cell_deg, carry)
     return first_per_key(hits, ["id"], [F.col("feature_idx").asc()])
 
 
@@ -79,33 +89,75 @@ def assignment_accuracy(comparison: DataFrame) -> DataFrame:
     )
 
 
-def amenities_by_neighbourhood(listings: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Sorted distinct amenity tokens per assigned neighbourhood name.
+def amenities_by_neighbourhood(assigned: DataFrame) -> DataFrame:
+    """Sorted distinct amenity tokens per neighbourhood name, from rows with both.
 
     Tokens are made distinct per name before they are gathered, so each
     group's list is bounded by the amenity vocabulary.
     """
-    tokens = listings.select("id", F.explode("amenities").alias("amenity"))
-    named = assignments.select("id", "neighbourhood").join(tokens, "id").select("neighbourhood", "amenity").distinct()
+    named = assigned.select("neighbourhood", F.explode("amenities").alias("amenity")).distinct()
     return named.groupBy("neighbourhood").agg(F.sort_array(F.collect_list("amenity")).alias("amenities"))
 
 
-def avg_price_by_neighbourhood(listings: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Priced listing count and mean price (2 dp) per assigned feature."""
-    priced = listings.where(F.col("price") > 0).select("id", "price")
-    grouped = assignments.select("id", "feature_idx", "neighbourhood").join(priced, "id").groupBy(
-        "feature_idx", "neighbourhood"
-    ).agg(F.count(F.lit(1)).alias("listings"), F.sum("price").alias("_sum"))
+def avg_price_by_neighbourhood(assigned: DataFrame) -> DataFrame:
+    """Priced listing count and mean price (2 dp) per feature, from assignments with ``price``."""
+    grouped = assigned.where(F.col("price") > 0).groupBy("feature_idx", "neighbourhood").agg(
+        F.count(F.lit(1)).alias("listings"), F.sum("price").alias("_sum")
+    )
     return grouped.select(
         "feature_idx", "neighbourhood", "listings", round_ratio(F.col("_sum"), F.col("listings")).alias("avg_price")
     )
 
 
-def neighbourhood_demand(listings: DataFrame, assignments: DataFrame, review_rate: float = REVIEW_RATE,
+def neighbourhood_price_quantiles(assigned: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Count and price quartiles of priced listings per feature, from assignments with ``price``.
+
+    A mergeable sketch gives the quartiles; each is one of the prices, its rank
+    within n / accuracy of the exact one.
+    """
+    grouped = assigned.where(F.col("price") > 0).groupBy("feature_idx", "neighbourhood").agg(
+        F.count(F.lit(1)).alias("listings"), F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy).alias("_q")
+    )
+    return grouped.select(
+        "feature_idx", "neighbourhood", "listings",
+        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+    )
+
+
+def neighbourhood_review_terms(reviews: DataFrame, assignments: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` words that set the reviews of each feature apart from all others.
+
+    A word scores p x ln(p / q): p is the share of the feature's reviews that use
+    it, q its share over all features. Only positive scores are kept.
+    """
+    features = assignments.select(F.col("id").alias("listing_id"), "feature_idx", "neighbourhood")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("comments"), F.lit(r"[\p{L}\p{M}]+"), F.lit(0)))
+    # A missing word beside the words of each review counts the reviews themselves.
+    listed = F.explode(F.array_append(F.coalesce(words, F.array().cast("array<string>")), F.lit(None)))
+    placed = spread_join(distinct_reviews(reviews, ["listing_id", "comments"]), features, "listing_id", spread_by="id")
+    used = placed.select("feature_idx", "neighbourhood", listed.alias("word")).groupBy(
+        "feature_idx", "neighbourhood", "word"
+    ).agg(F.count(F.lit(1)).alias("reviews"))
+    sizes = used.where(F.col("word").isNull()).select("feature_idx", F.col("reviews").alias("_size"))
+    # One row per feature, so a single window over them stays small.
+    sizes = sizes.withColumn("_all", F.sum("_size").over(Window.partitionBy(F.lit(0))))
+    shares = used.where(F.col("word").isNotNull()).withColumn(
+        "_everywhere", F.sum("reviews").over(Window.partitionBy("word"))
+    ).join(sizes, "feature_idx")
+    p, q = F.col("reviews") / F.col("_size"), F.col("_everywhere") / F.col("_all")
+    scored = shares.withColumn("score", p * F.ln(p / q)).where("score > 0")
+    return top_n_per_group(scored, ["feature_idx"], [F.col("score").desc(), F.col("word").asc()], n).select(
+        "feature_idx", "neighbourhood", "word", F.col("rank").cast("int").alias("rank"), "reviews", "score"
+    )
+
+
+def neighbourhood_demand(assigned: DataFrame, review_rate: float = REVIEW_RATE,
                          nights_per_stay: float = NIGHTS_PER_STAY) -> DataFrame:
-    """Estimated yearly nights and spend per assigned feature, by the city formulas."""
-    joined = assignments.select("id", "feature_idx").join(listings.select("id", "price", "reviews_per_month"), "id")
-    grouped = joined.groupBy("feature_idx").agg(
+    """Estimated yearly nights and spend per feature, by the city formulas.
+
+    ``assigned`` is assignments with ``price`` and ``reviews_per_month``.
+    """
+    grouped = assigned.groupBy("feature_idx").agg(
         F.sum("reviews_per_month").alias("_rates"),
         F.sum("price").alias("_price_sum"),
         F.count("price").alias("_priced"),
@@ -166,3 +218,22 @@ SELECT a.feature_idx,
     {half_up_hundredths(cents('sum(l.reviews_per_month)') + ' * 360', '7')} AS nights_per_year,
     {half_up_hundredths(cents('sum(l.reviews_per_month)') + ' * ' + cents('sum(l.price)') + ' * 18', '35 * count(l.price)')} AS spend_per_year
 FROM assignments a JOIN current_listings l USING (id) GROUP BY a.feature_idx"""
+
+NEIGHBOURHOOD_REVIEW_TERMS_SQL = f"""WITH {ASSIGNMENT_CTE},
+{DISTINCT_REVIEWS_CTE},
+placed_reviews AS (
+    SELECT r.id, a.feature_idx, a.neighbourhood,
+        list_distinct(regexp_extract_all(lower(coalesce(r.comments, '')), '[\\p{{L}}\\p{{M}}]+')) AS words
+    FROM distinct_reviews r JOIN assignments a ON a.id = r.listing_id
+),
+sizes AS (SELECT feature_idx, count(*) AS n FROM placed_reviews GROUP BY feature_idx),
+used AS (SELECT feature_idx, neighbourhood, unnest(words) AS word FROM placed_reviews),
+everywhere AS (SELECT word, count(*) AS n FROM used GROUP BY word),
+counts AS (SELECT feature_idx, neighbourhood, word, count(*) AS reviews FROM used GROUP BY ALL),
+scored AS (
+    SELECT c.*, (c.reviews / s.n) * ln((c.reviews / s.n) / (e.n / (SELECT count(*) FROM placed_reviews))) AS score
+    FROM counts c JOIN sizes s USING (feature_idx) JOIN everywhere e USING (word)
+)
+SELECT feature_idx, neighbourhood, word,
+    CAST(row_number() OVER (PARTITION BY feature_idx ORDER BY score DESC, word) AS INT) AS rank, reviews, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10"""

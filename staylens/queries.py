@@ -11,7 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import jobs
-from .plans import amenities, guests, income, ingest, market, neighbourhoods, occupancy, portfolio, profile, quality, recommend
+from .plans import (
+    amenities, guests, income, ingest, market, neighbourhoods, occupancy, portfolio, profile, quality, recommend, sites,
+    stays,
+)
 from .sources.tables import RentalTables
 
 # Parameters of the recommender's default search.
@@ -27,9 +30,9 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.current_listings(_tables(spark, folder).listings)
 
 
-def _assignments(spark: SparkSession, folder: str) -> DataFrame:
+def _assignments(spark: SparkSession, folder: str, *carry: str) -> DataFrame:
     t = _tables(spark, folder)
-    return neighbourhoods.assign_neighbourhood(ingest.current_listings(t.listings), t.neighbourhoods)
+    return neighbourhoods.assign_neighbourhood(ingest.current_listings(t.listings), t.neighbourhoods, carry=carry)
 
 
 # Typed tables
@@ -331,23 +334,27 @@ def assignment_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def amenities_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct amenity tokens per assigned neighbourhood name."""
-    t = _tables(spark, folder)
-    current = ingest.current_listings(t.listings)
-    return neighbourhoods.amenities_by_neighbourhood(current, neighbourhoods.assign_neighbourhood(current, t.neighbourhoods))
+    return neighbourhoods.amenities_by_neighbourhood(_assignments(spark, folder, "amenities"))
 
 
 def avg_price_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Priced listings and their mean price per assigned feature."""
-    t = _tables(spark, folder)
-    current = ingest.current_listings(t.listings)
-    return neighbourhoods.avg_price_by_neighbourhood(current, neighbourhoods.assign_neighbourhood(current, t.neighbourhoods))
+    return neighbourhoods.avg_price_by_neighbourhood(_assignments(spark, folder, "price"))
+
+
+def neighbourhood_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Price quartiles of priced listings per assigned feature, from a quantile sketch."""
+    return neighbourhoods.neighbourhood_price_quantiles(_assignments(spark, folder, "price"))
+
+
+def neighbourhood_review_terms(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The words that set each neighbourhood's reviews apart from all others."""
+    return neighbourhoods.neighbourhood_review_terms(_tables(spark, folder).reviews, _assignments(spark, folder), n)
 
 
 def neighbourhood_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated yearly nights and spend per assigned feature."""
-    t = _tables(spark, folder)
-    current = ingest.current_listings(t.listings)
-    return neighbourhoods.neighbourhood_demand(current, neighbourhoods.assign_neighbourhood(current, t.neighbourhoods))
+    return neighbourhoods.neighbourhood_demand(_assignments(spark, folder, "price", "reviews_per_month"))
 
 
 def neighbourhood_occupancy(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,6 +454,28 @@ def alternatives_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.alternatives_run(spark, folder, (str(DEFAULT_ANCHOR), DEFAULT_DATE, "10", "2", "20"))
 
 
+# Stays and sites
+
+def repeat_guests(spark: SparkSession, folder: str) -> DataFrame:
+    """Guests who came back to a listing, and how loyal each host's guests are."""
+    return stays.repeat_guests(_tables(spark, folder).reviews, _current(spark, folder))
+
+
+def monthly_bookings_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings per city and month with the growth on a year earlier."""
+    return stays.monthly_bookings_by_city(_tables(spark, folder).reviews, _current(spark, folder))
+
+
+def guests_also_stayed(spark: SparkSession, folder: str, n: int = 5, min_shared: int = 2) -> DataFrame:
+    """For each listing, the listings that its guests also stayed at; written as a table."""
+    return jobs.guests_also_stayed_run(spark, folder, n=n, min_shared=min_shared)
+
+
+def host_sites(spark: SparkSession, folder: str, link_km: float = 0.2) -> DataFrame:
+    """Listings that one host runs side by side, with their site."""
+    return sites.host_sites(_current(spark, folder), link_km)
+
+
 # Reference SQL (DuckDB over the raw tables as views) for every query whose
 # result SQL can state; the approximate queries have none.
 REFERENCE_SQL = {
@@ -513,6 +542,11 @@ REFERENCE_SQL = {
     "anchor_map_extract": recommend.ANCHOR_MAP_EXTRACT_SQL,
     "listing_distances_from_anchor": recommend.LISTING_DISTANCES_FROM_ANCHOR_SQL,
     "alternatives_for_all_listings": recommend.ALTERNATIVES_FOR_ALL_LISTINGS_SQL,
+    "repeat_guests": stays.REPEAT_GUESTS_SQL,
+    "monthly_bookings_by_city": stays.MONTHLY_BOOKINGS_BY_CITY_SQL,
+    "guests_also_stayed": stays.GUESTS_ALSO_STAYED_SQL,
+    "host_sites": sites.HOST_SITES_SQL,
+    "neighbourhood_review_terms": neighbourhoods.NEIGHBOURHOOD_REVIEW_TERMS_SQL,
     "ingest_run": jobs.INGEST_RUN_SQL,
     "rental_reports_run": jobs.RENTAL_REPORTS_RUN_SQL,
     "neighbourhood_assignment_run": neighbourhoods.ASSIGNMENT_ACCURACY_SQL,

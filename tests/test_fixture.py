@@ -112,8 +112,8 @@ def test_assignment_accuracy(t, current):
 
 
 def test_amenities(t, current):
-    assigned = neighbourhoods.assign_neighbourhood(current, t.neighbourhoods)
-    rows = [tuple(r) for r in neighbourhoods.amenities_by_neighbourhood(current, assigned).collect()]
+    assigned = neighbourhoods.assign_neighbourhood(current, t.neighbourhoods, carry=["amenities"])
+    rows = [tuple(r) for r in neighbourhoods.amenities_by_neighbourhood(assigned).collect()]
     assert rows == [("Inner", ["cats", "tv", "wireless internet"])]
     freq = {(r.city, r.amenity): (r.listings, r.share) for r in amenities.amenity_frequency_by_city(current).collect()}
     assert freq[("Oak", "tv")] == (3, 1.0) and freq[("Elm", "kitchen")] == (1, pytest.approx(1 / 3))
