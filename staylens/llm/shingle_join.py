@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staylens.llm.components import connected_components
+from staylens.operators.components import connected_components
 from staylens.llm.word_arrays import LOWER, mix, text_bytes, window_hashes, word_hashes, word_spans
 from staylens.sources.workspace import fresh_folder
 
