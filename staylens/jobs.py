@@ -31,9 +31,10 @@ from .sources.delimited import read_report, write_report
 from .sources.tables import RentalTables
 from .sources.workspace import fresh_folder
 
-# File names of the two map extracts: every candidate, and the anchor listing itself.
-CANDIDATES_EXTRACT = "alternative_listings_carto.tsv"
-ANCHOR_EXTRACT = "original_listing_carto.tsv"
+# File names of the map extracts: every candidate, those free on the date, and the anchor listing itself.
+CANDIDATES_EXTRACT = "alternatives_map.tsv"
+FREE_EXTRACT = "alternatives_free_on_date_map.tsv"
+ANCHOR_EXTRACT = "anchor_map.tsv"
 
 # Reports written concurrently by rental_reports_run.
 REPORT_WRITERS = 8
@@ -258,18 +259,19 @@ def alternatives_run(spark: SparkSession, folder: str, args: Sequence[str] = ("1
                      out: str | None = None) -> DataFrame:
     """The command-line recommender: top-n alternatives free on the date.
 
-    Writes every candidate and the anchor's own row as tab-separated map
-    extracts. An unknown listing id fails before anything is written.
+    Writes every candidate, the candidates free on the date and the anchor's own
+    row as tab-separated map extracts. An unknown listing id fails before anything is written.
     """
     request = AlternativesRequest.parse(args)
     tables = RentalTables.read(spark, folder)
     current = ingest.current_listings(tables.listings)
     recommend.find_anchor(current, request.listing_id)
     out = out or fresh_folder(spark, "alternatives")
-    extract = recommend.alternatives_map_extract(
-        current, request.listing_id, request.x_percent, request.radius_km, calendar=tables.calendar, date=request.date
-    )
-    write_report(extract, f"{out}/{CANDIDATES_EXTRACT}", sep="\t", order=["id"])
+    search = (current, request.listing_id, request.x_percent, request.radius_km)
+    every = recommend.alternatives_map_extract(*search)
+    free = recommend.alternatives_map_extract(*search, calendar=tables.calendar, date=request.date)
+    write_report(every, f"{out}/{CANDIDATES_EXTRACT}", sep="\t", order=["id"])
+    write_report(free, f"{out}/{FREE_EXTRACT}", sep="\t", order=["id"])
     write_report(recommend.anchor_map_extract(current, request.listing_id), f"{out}/{ANCHOR_EXTRACT}", sep="\t")
     return recommend.alternative_listings(
         current, request.listing_id, request.x_percent, request.radius_km, request.n,

@@ -9,7 +9,10 @@ import pytest
 
 from table_folders import tables
 from staylens import jobs
+from staylens.plans import ingest, recommend
 from staylens.plans.recommend import UnknownListingError
+from staylens.sources.delimited import read_report
+from staylens.sources.tables import RentalTables
 
 
 def test_reports_run_writes_thirteen_files(spark, scratch_dir):
@@ -38,7 +41,12 @@ def test_alternatives_run_writes_both_extracts(spark, scratch_dir):
     out = os.path.join(scratch_dir, f"alt-{uuid.uuid4().hex}")
     rows = jobs.alternatives_run(spark, tables("sf0.01"), ["100003", "2016-12-15", "10", "2.5", "3"], out).collect()
     assert len(rows) <= 3 and [r.rank for r in rows] == list(range(1, len(rows) + 1))
-    assert sorted(os.listdir(out)) == ["alternative_listings_carto.tsv", "original_listing_carto.tsv"]
+    names = ["alternatives_free_on_date_map.tsv", "alternatives_map.tsv", "anchor_map.tsv"]
+    assert sorted(os.listdir(out)) == names
+    current = ingest.current_listings(RentalTables.read(spark, tables("sf0.01")).listings)
+    every = recommend.alternatives_map_extract(current, 100003, 10, 2.5)
+    free, written, _ = (read_report(spark, f"{out}/{name}", every.schema, sep="\t").collect() for name in names)
+    assert sorted(written) == sorted(every.collect()) and set(free) <= set(written)
 
 
 def test_ingest_run_writes_every_typed_table(spark, scratch_dir):
