@@ -224,6 +224,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     if counted is None:
         return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     counters = spark.sparkContext.broadcast(counted)
+    texts = texts.where("doc_id IS NOT NULL")  # only these are compared
     # Equal sets form a class, and its first document stands for it from here on.
     classes = sets.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
 

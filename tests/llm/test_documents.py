@@ -166,6 +166,13 @@ def test_similar_documents_match_brute_force(spark):
     assert [(row["n_shingles"], row["component_id"]) for row in found] == brute_force_groups(texts)
 
 
+def test_near_copy_without_id_stays_alone(spark):
+    rows = [(1, STORY), (None, STORY + " and more"), (None, STORY + " or so"), (2, STORY + " as well"), (3, "another text")]
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = [(row["doc_id"], row["component_id"]) for row in found]
+    assert sorted(groups, key=str) == [(1, 1), (2, 1), (3, 3), (None, None), (None, None)]
+
+
 def test_empty_tables_give_empty_results(spark, documents, scratch_dir):
     none = documents.where("false")
     labels = spark.createDataFrame([], "doc_id long, quality int")
