@@ -46,15 +46,16 @@ def text_features(text: str | None) -> np.ndarray:
     return np.concatenate([spread, np.log(np.array(shares) + 0.003)])
 
 
-def document_features(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``features`` of every document, from its text alone."""
+def document_features(documents: DataFrame, row_key: str | None = None) -> DataFrame:
+    """``doc_id`` and ``features`` of every document, from its text alone, and its ``row_key`` if named."""
+    keys = ["doc_id", row_key] if row_key else ["doc_id"]
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "features": [text_features(text) for text in batch["text"]]})
+            yield batch[keys].assign(features=[text_features(text) for text in batch["text"]])
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInPandas(measure, "doc_id long, features array<double>")
+    texts = documents.select(*[F.col(key).cast("long") for key in keys], F.col("text").cast("string"))
+    return texts.mapInPandas(measure, ", ".join(f"{key} long" for key in keys) + ", features array<double>")
 
 
 @dataclass
@@ -124,7 +125,7 @@ def fit_discriminant(labelled: DataFrame, shrinkage: float = 0.1) -> QuadraticDi
     return QuadraticDiscriminant.from_moments(counts, sums, products.reshape(2, FEATURES, FEATURES), shrinkage)
 
 
-def score_documents(documents: DataFrame, labels: DataFrame, shrinkage: float = 0.1) -> DataFrame:
+def score_documents(documents: DataFrame, labels: DataFrame, shrinkage: float = 0.1, row_key: str | None = None) -> DataFrame:
     """A quality score for every document.
 
     ``documents`` needs ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
@@ -132,11 +133,12 @@ def score_documents(documents: DataFrame, labels: DataFrame, shrinkage: float =
     remainder 1 by 3 are held out: their labels are never learned. Scores depend on
     the text alone. Returns ``doc_id``, ``held_out``, ``score`` from 0 to 1 and
     ``predicted`` (1 from 0.5 on). A null text scores as an empty one; without rows
-    of both classes to learn from, every score is 0.5.
+    of both classes to learn from, every score is 0.5. ``row_key`` names a whole-number
+    column to return too, which tells rows apart whose ``doc_id`` is null or repeated.
     """
     spark = documents.sparkSession
     folder = fresh_folder(spark, "text-features")
-    document_features(documents).write.parquet(folder)
+    document_features(documents, row_key).write.parquet(folder)
     features = spark.read.parquet(folder).withColumn(
         "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False)))
     learned = features.where("NOT held_out").join(labels.select("doc_id", F.col("quality").alias("label")), "doc_id")
@@ -146,5 +148,5 @@ def score_documents(documents: DataFrame, labels: DataFrame, shrinkage: float =
     def score(rows: pd.Series) -> pd.Series:
         return pd.Series(model.scores(np.stack(rows.to_numpy())) if model and len(rows) else np.full(len(rows), 0.5))
 
-    scored = features.select("doc_id", "held_out", score("features").alias("score"))
+    scored = features.select("doc_id", *([row_key] if row_key else []), "held_out", score("features").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
