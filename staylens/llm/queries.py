@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staylens.llm import (
-    chat, packing, page_text, quality_classifier, quality_rules, shingle_join, source_mixing,
+    chat, hash_ring, packing, page_text, quality_classifier, quality_rules, shingle_join, source_mixing,
     token_shards, url_filter, vector_search,
 )
 from staylens.sources.workspace import fresh_folder
@@ -86,3 +86,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return shingle_join.similar_documents(_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard, of 40 near equal in bytes, and the slot of each document."""
+    placed = hash_ring.shard_documents(_table(spark, folder, "documents"), 40)
+    return placed.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
