@@ -55,7 +55,7 @@ def place_on_ring(loads: dict[tuple[int, int], int], n_shards: int, slack: float
     return placed
 
 
-def shard_documents(documents: DataFrame, n_shards: int, row_bytes: int = 16, slack: float = 0.001) -> DataFrame:
+def shard_documents(documents: DataFrame, n_shards: int, row_bytes: int = 16, slack: float = 0.0001) -> DataFrame:
     """The shard of each document, and its slot there.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. ``size`` is

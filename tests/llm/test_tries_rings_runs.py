@@ -134,6 +134,6 @@ def test_shards_are_balanced_and_slots_gapless(spark):
 def test_a_further_shard_moves_few_documents():
     rng = random.Random(4)
     loads = {(cell, 0): rng.randint(100, 5000) for cell in range(0, hash_ring.CELLS, 3)}
-    before, after = (hash_ring.place_on_ring(loads, shards, 0.001) for shards in (40, 41))
+    before, after = (hash_ring.place_on_ring(loads, shards, 0.0001) for shards in (40, 41))
     moved = sum(load for cell, load in loads.items() if before[cell] != after[cell]) / sum(loads.values())
-    assert moved < 0.2, moved
+    assert moved < 0.05, moved
