@@ -45,11 +45,11 @@ def place_on_ring(loads: dict[tuple[int, int], int], n_shards: int, slack: float
     taken = [0] * n_shards
     placed = {}
     for cell, load in sorted(loads.items(), key=lambda item: (-item[1], item[0])):
-        at = bisect_left(ring, (cell[0], -1))
-        clockwise = (ring[(at + step) % len(ring)][1] for step in range(len(ring)))
-        shard = next((s for s in clockwise if taken[s] + load <= bound), None)
-        if shard is None:
-            shard = min(range(n_shards), key=lambda s: (taken[s], s))
+        shard = min(range(n_shards), key=taken.__getitem__)
+        if taken[shard] + load <= bound:
+            at = bisect_left(ring, (cell[0], -1))
+            clockwise = (ring[(at + step) % len(ring)][1] for step in range(len(ring)))
+            shard = next(s for s in clockwise if taken[s] + load <= bound)
         taken[shard] += load
         placed[cell] = shard
     return placed
