@@ -7,6 +7,8 @@ Run from the command line::
     python -m staylens.jobs neighbourhoods TABLES OUT
     python -m staylens.jobs amenities      TABLES OUT
     python -m staylens.jobs saved-map      TABLES MAP
+    python -m staylens.jobs prices         TABLES OUT
+    python -m staylens.jobs trips          TABLES OUT
     python -m staylens.jobs alternatives   TABLES OUT LISTING_ID DATE X_PERCENT Y_KM N
 
 ``TABLES`` holds the raw tables as ``<name>.parquet``; ``OUT`` must be a
@@ -25,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from .plans import guests, income, ingest, market, neighbourhoods, profile, recommend, stays
+from .plans import guests, income, ingest, market, neighbourhoods, pricing, profile, recommend, stays
 from .refresh import TypedTables, city_market, merge_delivery
 from .sources.delimited import read_report, write_report
 from .sources.tables import RentalTables
@@ -234,6 +236,30 @@ def amenities_from_saved_map(spark: SparkSession, folder: str, map_path: str) ->
     return neighbourhoods.amenities_by_neighbourhood(saved.join(current.select("id", "amenities"), "id"))
 
 
+def price_model_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """What the market says each priced listing should cost, beside its own price.
+
+    Writes ``expected_prices`` and ``errors``: the model's mean error beside that of
+    guessing the median price of the room type. Returns the expected prices.
+    """
+    out = out or fresh_folder(spark, "price-model")
+    current = _staged(spark, ingest.current_listings(RentalTables.read(spark, folder).listings), f"{out}/_stage/listings")
+    expected = pricing.expected_prices(current, pricing.learn_prices(current))
+    expected = _staged(spark, expected, f"{out}/expected_prices")
+    write_report(pricing.price_errors(expected), f"{out}/errors")
+    return expected.drop("room_type")
+
+
+def guest_trips_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Guests' stays joined into trips. Writes ``trips`` and ``city_moves``; returns the trips."""
+    out = out or fresh_folder(spark, "guest-trips")
+    tables = RentalTables.read(spark, folder)
+    days = stays.guest_days(tables.reviews, ingest.current_listings(tables.listings))
+    days = _staged(spark, days, f"{out}/_stage/days")
+    write_report(stays.city_moves(days), f"{out}/city_moves", order=["origin", "destination"])
+    return _staged(spark, stays.guest_trips(days), f"{out}/trips")
+
+
 @dataclass(frozen=True)
 class AlternativesRequest:
     """The recommender's five command-line arguments, checked."""
@@ -292,6 +318,8 @@ def main(argv: Sequence[str]) -> int:
         "neighbourhoods": lambda s: neighbourhood_assignment_run(s, folder, out),
         "amenities": lambda s: amenities_by_neighbourhood_run(s, folder, out),
         "saved-map": lambda s: amenities_from_saved_map(s, folder, out),
+        "prices": lambda s: price_model_run(s, folder, out),
+        "trips": lambda s: guest_trips_run(s, folder, out),
         "alternatives": lambda s: alternatives_run(s, folder, rest, out),
     }
     if job not in runs:

@@ -7,7 +7,7 @@ use exact decimal arithmetic (see ``functions.numeric``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.numeric import exact_decimal, round_ratio
@@ -207,3 +207,43 @@ def price_quantiles_by_city(listings: DataFrame, accuracy: int = QUANTILE_ACCURA
         "city", "room_type", "listings",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("p75"),
     )
+
+
+def market_cube(listings: DataFrame) -> DataFrame:
+    """All market figures by city, room type and host size, with every subtotal.
+
+    ``by_city``, ``by_room_type`` and ``by_host`` tell which dimensions a row splits; the
+    columns of the others are NULL. Figures are summed per host, city and room type first, so
+    a host with very many listings brings few rows to the eight groupings.
+    """
+    known = F.col("price") > 0
+    per_host = listings.groupBy("host_id", "city", "room_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(known, F.col("price"))).alias("paid"), F.count_if(known).alias("n_paid"),
+        F.sum("price").alias("asked"), F.count("price").alias("n_asked"), F.sum("reviews_per_month").alias("rate"))
+    of_host = F.sum("n").over(Window.partitionBy("host_id"))
+    split = ["city", "room_type", "multi_host"]
+    cube = per_host.withColumn("multi_host", of_host >= 2).cube(*split).agg(
+        *[(F.grouping(name) == 0).alias(flag) for name, flag in zip(split, ("by_city", "by_room_type", "by_host"))],
+        F.sum("n").alias("listings"), F.countDistinct("host_id").alias("hosts"),
+        *[F.sum(name).cast("double").alias(name) for name in ("paid", "n_paid", "asked", "n_asked", "rate")])
+    mean_paid, mean_asked = F.try_divide("paid", "n_paid"), F.try_divide("asked", "n_asked")
+    nights = F.col("rate") * 12 / REVIEW_RATE * NIGHTS_PER_STAY
+    return cube.select(
+        "by_city", "by_room_type", "by_host", *split, "listings", "hosts", mean_paid.alias("avg_price"),
+        nights.alias("nights_per_year"), (nights * mean_asked).alias("spend_per_year"))
+
+
+_CUBE_FIGURES = """count(*) AS listings, count(DISTINCT host_id) AS hosts,
+    avg(CASE WHEN price > 0 THEN CAST(price AS DOUBLE) END) AS avg_price,
+    CAST(sum(reviews_per_month) AS DOUBLE) * 12 / 0.7 * 3 AS nights_per_year,
+    CAST(sum(reviews_per_month) AS DOUBLE) * 12 / 0.7 * 3 * avg(CAST(price AS DOUBLE)) AS spend_per_year"""
+
+# Each of the eight groupings by itself.
+MARKET_CUBE_SQL = f"""WITH {CURRENT_CTE},
+sized AS (SELECT *, count(*) OVER (PARTITION BY host_id) >= 2 AS multi_host FROM current_listings)
+""" + "\nUNION ALL\n".join(
+    f"SELECT {city} AS by_city, {room} AS by_room_type, {host} AS by_host, "
+    f"{'city' if city else 'CAST(NULL AS VARCHAR)'} AS city, {'room_type' if room else 'CAST(NULL AS VARCHAR)'} AS room_type, "
+    f"{'multi_host' if host else 'CAST(NULL AS BOOLEAN)'} AS multi_host, {_CUBE_FIGURES} FROM sized GROUP BY ALL"
+    for city in (True, False) for room in (True, False) for host in (True, False)
+)

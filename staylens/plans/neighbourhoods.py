@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.cleaning import usable_coordinates
+from ..functions.geo import feature_edges
 from ..functions.numeric import exact_decimal, floor_percent, round_ratio
+from ..operators.nearest import nearest_edges
 from ..operators.ranking import first_per_key, top_n_per_group
 from ..operators.skew import spread_join
 from ..operators.spatial import DEFAULT_CELL_DEG, points_in_polygons
@@ -56,6 +58,23 @@ def unassigned_listings(listings: DataFrame, neighbourhoods: DataFrame,
     return placed_listings(listings).select("id", "latitude", "longitude").join(hits, "id", "left_anti")
 
 
+def nearest_neighbourhood(listings: DataFrame, neighbourhoods: DataFrame,
+                          cell_deg: float = DEFAULT_CELL_DEG) -> DataFrame:
+    """Each listing that no feature contains, with the feature whose border is nearest.
+
+    Equal distances go to the first feature in file order. Each edge is taken from its
+    lower end, so neighbours that share a border lie at exactly equal distances.
+    """
+    edges = neighbourhood_shapes(neighbourhoods).select(
+        "feature_idx", "neighbourhood", F.explode(feature_edges(F.col("parts"))).alias("edge"))
+    ends = [F.struct(F.col(f"edge.lon{end}").alias("lon"), F.col(f"edge.lat{end}").alias("lat")) for end in (1, 2)]
+    first, last = F.least(*ends), F.greatest(*ends)
+    edges = edges.withColumn("edge", F.struct(
+        first["lon"].alias("lon1"), first["lat"].alias("lat1"), last["lon"].alias("lon2"), last["lat"].alias("lat2")))
+    nearest = nearest_edges(unassigned_listings(listings, neighbourhoods, cell_deg), edges, rank="feature_idx")
+    return nearest.select("id", "feature_idx", "neighbourhood", "distance_km")
+
+
 def label_assignment_comparison(labels: DataFrame, listings: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each label row of a current listing beside the listing's assigned name.
 
@@ -237,3 +256,24 @@ scored AS (
 SELECT feature_idx, neighbourhood, word,
     CAST(row_number() OVER (PARTITION BY feature_idx ORDER BY score DESC, word) AS INT) AS rank, reviews, score
 FROM scored WHERE score > 0 QUALIFY rank <= 10"""
+
+# Every unassigned listing against every edge, on the plane around the listing.
+NEAREST_NEIGHBOURHOOD_SQL = f"""WITH {ASSIGNMENT_CTE},
+flat AS (
+    SELECT p.id, e.feature_idx, e.neighbourhood, radians(6371.0) AS k,
+        (e.lon1 - p.longitude) * cos(radians(p.latitude)) * k AS x1, (e.lat1 - p.latitude) * k AS y1,
+        (e.lon2 - p.longitude) * cos(radians(p.latitude)) * k AS x2, (e.lat2 - p.latitude) * k AS y2
+    FROM placed p, edges e WHERE p.id NOT IN (SELECT id FROM assignments)
+),
+shares AS (
+    SELECT *, coalesce(least(greatest(-(x1 * (x2 - x1) + y1 * (y2 - y1))
+        / nullif(pow(x2 - x1, 2) + pow(y2 - y1, 2), 0), 0), 1), 0) AS share
+    FROM flat
+),
+distances AS (
+    SELECT id, feature_idx, any_value(neighbourhood) AS neighbourhood,
+        min(sqrt(pow(x1 + share * (x2 - x1), 2) + pow(y1 + share * (y2 - y1), 2))) AS distance_km
+    FROM shares GROUP BY id, feature_idx
+)
+SELECT id, feature_idx, neighbourhood, distance_km FROM distances
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY round(distance_km, 9), feature_idx) = 1"""

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import jobs
 from .plans import (
-    amenities, guests, income, ingest, market, neighbourhoods, occupancy, portfolio, profile, quality, recommend, sites,
-    stays,
+    amenities, comparables, guests, income, ingest, market, neighbourhoods, occupancy, portfolio, pricing, profile, quality,
+    recommend, sites, stays,
 )
-from .sources.tables import RentalTables
+from .sources.tables import RentalTables, read_table
 
 # Parameters of the recommender's default search.
 DEFAULT_ANCHOR = 100003
@@ -454,8 +454,52 @@ def alternatives_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.alternatives_run(spark, folder, (str(DEFAULT_ANCHOR), DEFAULT_DATE, "10", "2", "20"))
 
 
+# Prices in their market
+
+def comparable_prices(spark: SparkSession, folder: str, radius_km: float = 1.0) -> DataFrame:
+    """Each listing's price beside the median of similar listings within radius_km (1)."""
+    return comparables.comparable_prices(_current(spark, folder), radius_km)
+
+
+def price_model_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The price that the market lets expect for each listing, beside its own."""
+    return jobs.price_model_run(spark, folder)
+
+
+def price_at_stay(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stay with the price that its listing asked at the time."""
+    t = _tables(spark, folder)
+    return pricing.price_at_stay(t.reviews, read_table(spark, folder, "price_history"), t.listings)
+
+
+def market_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings, hosts, prices and demand by city, room type and host size, with all subtotals."""
+    return market.market_cube(_current(spark, folder))
+
+
 # Stays and sites
 
+def stay_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays, booked nights and the mean length of whole stays per city."""
+    return occupancy.stay_lengths(_tables(spark, folder).calendar, _current(spark, folder))
+
+
+def guest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Each guest's stays joined into trips, with the cities seen and the moves between them."""
+    return jobs.guest_trips_run(spark, folder)
+
+
+def review_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a listing suddenly gets far more reviews than before."""
+    t = _tables(spark, folder)
+    return stays.review_bursts(t.reviews, t.listings)
+
+
+def nearest_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest neighbourhood of each listing that lies in none, and its distance."""
+    return neighbourhoods.nearest_neighbourhood(_current(spark, folder), _tables(spark, folder).neighbourhoods)
+
+
 def repeat_guests(spark: SparkSession, folder: str) -> DataFrame:
     """Guests who came back to a listing, and how loyal each host's guests are."""
     return stays.repeat_guests(_tables(spark, folder).reviews, _current(spark, folder))
@@ -542,6 +586,13 @@ REFERENCE_SQL = {
     "anchor_map_extract": recommend.ANCHOR_MAP_EXTRACT_SQL,
     "listing_distances_from_anchor": recommend.LISTING_DISTANCES_FROM_ANCHOR_SQL,
     "alternatives_for_all_listings": recommend.ALTERNATIVES_FOR_ALL_LISTINGS_SQL,
+    "comparable_prices": comparables.COMPARABLE_PRICES_SQL,
+    "price_at_stay": pricing.PRICE_AT_STAY_SQL,
+    "market_cube": market.MARKET_CUBE_SQL,
+    "stay_lengths": occupancy.STAY_LENGTHS_SQL,
+    "guest_trips": stays.GUEST_TRIPS_SQL,
+    "review_bursts": stays.REVIEW_BURSTS_SQL,
+    "nearest_neighbourhood": neighbourhoods.NEAREST_NEIGHBOURHOOD_SQL,
     "repeat_guests": stays.REPEAT_GUESTS_SQL,
     "monthly_bookings_by_city": stays.MONTHLY_BOOKINGS_BY_CITY_SQL,
     "guests_also_stayed": stays.GUESTS_ALSO_STAYED_SQL,

@@ -61,10 +61,17 @@ NEIGHBOURHOODS_RAW = StructType([
     StructField("geometry", StringType()),
 ])
 
+PRICE_HISTORY_RAW = StructType([
+    StructField("listing_id", LongType()),
+    StructField("scraped_on", DateType()),
+    StructField("price", StringType()),
+])
+
 TABLE_SCHEMAS = {
     "listings": LISTINGS_RAW,
     "reviews": REVIEWS_RAW,
     "calendar": CALENDAR_RAW,
     "neighbourhood_labels": LABELS_RAW,
     "neighbourhoods": NEIGHBOURHOODS_RAW,
+    "price_history": PRICE_HISTORY_RAW,
 }

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ["listings", "reviews", "calendar", "neighbourhood_labels", "neighbourhoods"]
+TABLES = ["listings", "reviews", "calendar", "neighbourhood_labels", "neighbourhoods", "price_history"]
 
 
 def duckdb_views(folder: str) -> duckdb.DuckDBPyConnection:
