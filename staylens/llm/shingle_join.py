@@ -7,7 +7,9 @@ shared shingles before it is compared (adaptive multi-match prefixes).
 
 A group of near copies shares all its prefixes, so pairs aren't listed inside it:
 members are first compared with one leader each, and only pairs between documents
-that this leaves apart are listed and compared. No link between groups is missed.
+that this leaves apart are listed and compared. Near misses among these are told by
+parity bits of their sets, which differ in at most as many places as the sets, so
+no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from staylens.sources.workspace import fresh_folder
 COUNTERS, SLICES = 1 << 20, 16
 #: Bits of the filter that spots shingles which two documents share.
 FILTER_BITS = 1 << 26
+#: Words of 64 parity bits for each set.
+PARITY_WORDS = 8
 #: The most shared prefix shingles that a document asks for.
 MOST_MATCHES = 4
 #: Leaders are asked again until fewer than one in so many of their pairs link.
@@ -53,6 +57,13 @@ def set_class(found: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
+def parity_bits(found: np.ndarray) -> list[int]:
+    """For each of a few hundred hash values, whether a set has it an odd number of times."""
+    places = (mix(found + np.uint64(1)) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    odd = np.bincount(places, minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def least_overlap(n: int, percent: int) -> int:
     """Shingles that a set of ``n`` shares with any set at least ``percent`` similar to it."""
     return -(-percent * n // 100)
@@ -91,7 +102,7 @@ def _slices(cells: np.ndarray) -> pd.DataFrame:
 
 
 def shingle_sets(texts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray | None]:
-    """``doc_id``, ``n_shingles`` and ``class`` of every document, and estimated
+    """``doc_id``, ``n_shingles``, ``class`` and parity ``bits`` of every document, and estimated
     shingle frequencies in ``COUNTERS`` hashed counters (``None`` without rows)."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,21 +112,21 @@ def shingle_sets(texts: DataFrame, size: int) -> tuple[DataFrame, np.ndarray | N
             for doc_id, text in batch.itertuples(index=False):
                 found = shingles(text, size)
                 cells.append((found % np.uint64(COUNTERS)).astype(np.uint32))
-                rows.append((doc_id, len(found), set_class(found), None, None))
+                rows.append((doc_id, len(found), set_class(found), parity_bits(found), None, None))
                 if len(cells) == 1_000 or len(found) > COUNTERS:
                     counters += np.bincount(np.concatenate(cells), minlength=COUNTERS).astype(np.uint32)
                     cells.clear()
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "class", "slice", "cells"])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "class", "bits", "slice", "cells"])
         counters += np.bincount(np.concatenate([np.zeros(0, np.uint32), *cells]), minlength=COUNTERS).astype(np.uint32)
-        yield _slices(counters).assign(doc_id=None, n_shingles=None, **{"class": None})
+        yield _slices(counters).assign(doc_id=None, n_shingles=None, bits=None, **{"class": None})
 
     folder = fresh_folder(texts.sparkSession, "shingle-sets")
-    schema = "doc_id long, n_shingles long, class long, slice int, cells binary"
+    schema = "doc_id long, n_shingles long, class long, bits array<long>, slice int, cells binary"
     texts.mapInPandas(count, schema).write.parquet(folder)
     written = texts.sparkSession.read.parquet(folder)
     partial = written.where("slice IS NOT NULL").select("slice", "cells")
     counters = _merged(partial, "<u4", np.add) if not partial.isEmpty() else None
-    return written.where("slice IS NULL").select("doc_id", "n_shingles", "class"), counters
+    return written.where("slice IS NULL").select("doc_id", "n_shingles", "class", "bits"), counters
 
 
 def prefix_entries(texts: DataFrame, counters, size: int, percent: int, shared=None) -> DataFrame:
@@ -220,7 +231,8 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets, counted = shingle_sets(texts, size)
+    measured, counted = shingle_sets(texts, size)
+    sets = measured.drop("bits")
     if counted is None:
         return sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     counters = spark.sparkContext.broadcast(counted)
@@ -243,8 +255,12 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     links, roots, round_, list_all = None, None, 0, False
     while True:
         open_entries = staged(_entries_apart(entries, roots, round_), "open-prefixes")
-        find = _pairs_apart if list_all else _pairs_with_leaders
-        pairs = staged(find(open_entries, percent), "pairs")
+        if list_all:
+            words = F.struct(*[F.col("bits")[at].alias(f"w{at}") for at in range(PARITY_WORDS)])
+            bits = measured.groupBy("class").agg(F.first("bits").alias("bits")).select("class", words.alias("bits"))
+            pairs = staged(_pairs_apart(open_entries.join(bits, "class"), percent), "pairs")
+        else:
+            pairs = staged(_pairs_with_leaders(open_entries, percent), "pairs")
         asked = pairs.count()
         found = staged(similar_pairs(texts, classes, pairs, size, percent), "similar-pairs")
         similar = found.count()
@@ -279,6 +295,15 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             < least({a}.matches, {b}.matches) + least({a}.left, {b}.left)""")
 
 
+def _bits_alike(a: str, b: str, percent: int) -> Column:
+    """Whether the parity bits of two sets leave it open that the sets are similar enough.
+
+    Each bit that differs stands for a shingle that only one of the sets has. Groups without bits pass.
+    """
+    differing = " + ".join(f"bit_count({a}.bits.w{at} ^ {b}.bits.w{at})" for at in range(PARITY_WORDS))
+    return F.expr(f"coalesce({100 + percent} * ({differing}) <= {100 - percent} * ({a}.high + {b}.high), true)")
+
+
 def _entries_apart(entries: DataFrame, roots: DataFrame | None, round_: int) -> DataFrame:
     """Prefix entries of the shingles that still lie in several groups, with each
     one's group as ``root`` and one ``leader`` for each shingle and round."""
@@ -306,17 +331,24 @@ def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
 
     Groups meet first, by shingle, so that members of one group never meet. The widest
     reach of a group's members tells which groups, and then which members, can link.
+    Single documents and members are also told apart by their parity ``bits``.
     """
+    entries = entries.withColumn("reach", F.struct("reach.*", "bits"))
     widest = F.struct(*(how(f"reach.{name}").alias(name) for name, how in (
-        ("low", F.min), ("high", F.max), ("left", F.max), ("matches", F.max))))
+        ("low", F.min), ("high", F.max), ("left", F.max), ("matches", F.max))),
+        F.when(F.count("*") == 1, F.first("bits")).alias("bits"))
     groups = entries.groupBy("shingle", "root").agg(widest.alias("ours"))
     others = groups.select("shingle", F.col("root").alias("other"), F.col("ours").alias("theirs"))
-    meetings = groups.join(others, "shingle").where("root < other").where(_may_link("ours", "theirs", percent))
+
+    def can_link(a: str, b: str) -> Column:
+        return _may_link(a, b, percent) & _bits_alike(a, b, percent)
+
+    meetings = groups.join(others, "shingle").where("root < other").where(can_link("ours", "theirs"))
     a = entries.select("shingle", "root", F.col("class").alias("a"), F.col("reach").alias("of_a"))
     b = entries.select("shingle", F.col("root").alias("other"), F.col("class").alias("b"), F.col("reach").alias("of_b"))
     met = (
-        meetings.join(a, ["shingle", "root"]).where(_may_link("of_a", "theirs", percent))
-        .join(b, ["shingle", "other"]).where(_may_link("of_a", "of_b", percent))
+        meetings.join(a, ["shingle", "root"]).where(can_link("of_a", "theirs"))
+        .join(b, ["shingle", "other"]).where(can_link("of_a", "of_b"))
     )
     return met.groupBy("a", "b").agg(
         F.count("*").alias("shared"), F.first(F.least("of_a.matches", "of_b.matches")).alias("matches")

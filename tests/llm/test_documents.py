@@ -184,3 +184,24 @@ def test_empty_tables_give_empty_results(spark, documents, scratch_dir):
         quality_classifier.score_documents(none, labels), shingle_join.similar_documents(none),
     ]
     assert [result.count() for result in results] == [0] * 6
+
+
+def test_parity_bits_differ_at_most_where_sets_do():
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        both, one, other = (rng.integers(0, 1 << 63, rng.integers(0, 300), np.uint64) for _ in range(3))
+        a, b = (np.array(shingle_join.parity_bits(np.unique(np.concatenate([both, own])))) for own in (one, other))
+        assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(one) + len(other)
+
+
+def test_groups_of_near_misses_match_brute_force(spark):
+    # Made up for the test: variants of one text, most of which share just under four fifths of their shingles.
+    rng = np.random.default_rng(9)
+    texts = []
+    for n in range(150):
+        words = [f"w{at}" for at in range(300)]
+        for at in rng.choice(300, rng.integers(4, 10), replace=False):
+            words[at] = f"own{n}x{at}"
+        texts.append(" ".join(words))
+    found = shingle_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(row["n_shingles"], row["component_id"]) for row in found.orderBy("doc_id").collect()] == brute_force_groups(texts)
