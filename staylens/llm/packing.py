@@ -22,12 +22,14 @@ PIECES = "doc_id long, start long, ids binary, doc_tokens long, bucket int, sequ
 ROWS_PER_BATCH = 256
 
 
-def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1, max_length: int = 2048) -> DataFrame:
+def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1, max_length: int = 2048,
+                   plain_specials: bool = False) -> DataFrame:
     """One row per piece of every document, each piece a whole sequence.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are ignored. A
     document's ids are those of its text and then ``end_id``, so a null or empty
-    text packs as that one id. Repeated rows are packed once each.
+    text packs as that one id. Repeated rows are packed once each. With ``plain_specials``,
+    names of special tokens inside texts are ordinary text.
 
     ``start`` is the number of the document's ids before the piece, ``ids`` holds
     little-endian unsigned 32-bit ids, ``doc_tokens`` counts the document's ids and
@@ -39,7 +41,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1, m
         raise ValueError("max_length must be a power of two")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer_path)
+        encoder = word_encoder(tokenizer_path, plain_specials)
         numbers = np.zeros(max_length.bit_length(), np.int64)
         # The bucket, then the task, then a count: unique without a global order.
         first = (np.arange(len(numbers), dtype=np.int64) << 58) + (TaskContext.get().partitionId() << 36)

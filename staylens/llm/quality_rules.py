@@ -107,7 +107,7 @@ def language_references(statistics: DataFrame, min_words: int) -> DataFrame:
 
 def judge_documents(
     documents: DataFrame, max_character_distance: float = 0.18, max_word_distance: float = 0.25,
-    min_words: int = 50, min_reference_documents: int = 20,
+    min_words: int = 50,
 ) -> DataFrame:
     """The counts and the verdict for every document.
 
@@ -115,9 +115,10 @@ def judge_documents(
     texts of fewer than 50 words, or with over half of their words in repeated
     three-word runs. ``kept`` is false for these and for documents too far from
     their language's usual histograms: further than a limit to which one over the
-    root of the number of words is added, as short texts stray by chance. Distances judge only texts of ``min_words``
-    against languages with ``min_reference_documents``; documents without a
-    language form one of their own. A null text has no words and fails.
+    root of the number of words is added, as short texts stray by chance, and one over the number of
+    the language's documents, as the histogram of a few is itself uncertain. Only texts of
+    ``min_words`` are judged and make up the histograms; documents without a language form
+    one of their own. A null text has no words and fails. Repeated rows are judged each.
     """
     folder = fresh_folder(documents.sparkSession, "text-statistics")
     document_statistics(documents).write.parquet(folder)
@@ -129,12 +130,11 @@ def judge_documents(
         .withColumn("word_distance", js_distance(F.col("words"), F.col("usual_words")))
         .withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
     )
-    chance = 1 / F.sqrt(F.greatest(F.col("n_words"), F.lit(1)))
+    chance = 1 / F.sqrt(F.greatest(F.col("n_words"), F.lit(1))) + 1 / F.col("reference_documents")
     far = (F.col("character_distance") > max_character_distance + chance) | (
         F.col("word_distance") > max_word_distance + chance)
-    sure = (F.col("n_words") >= min_words) & (F.col("reference_documents") >= min_reference_documents)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~F.coalesce(sure & far, F.lit(False))).alias("kept"),
+        (~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).alias("kept"),
         "character_distance", "word_distance",
     )

@@ -58,20 +58,22 @@ class WordEncoder:
     Byte-level BPE starts a new piece at every single space, so a text's ids are
     the ids of its space-separated words joined. Natural text repeats its words,
     which makes the remembered ids several times faster than encoding each text.
-    Tokenizers of another kind encode every text whole. Strings of special
-    tokens inside a text are ordinary text: a document can't inject an end mark.
+    Tokenizers of another kind encode every text whole. The name of a special token
+    inside a text becomes that token, as in the library itself; with ``plain_specials`` it
+    is ordinary text, so that a document can't inject an end mark.
 
     ``max_words`` bounds the remembered words of one worker process.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000) -> None:
+    def __init__(self, path: str, max_words: int = 1_000_000, plain_specials: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = plain_specials
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         spec = json.loads(self._tokenizer.to_str())
+        self._specials = () if plain_specials else tuple(token["content"] for token in spec["added_tokens"])
         splitter = spec.get("pre_tokenizer") or {}
         self._by_word = (
             spec["model"]["type"] == "BPE" and splitter.get("type") == "ByteLevel" and not spec.get("normalizer")
@@ -89,13 +91,13 @@ class WordEncoder:
         """Little-endian ids (of ``dtype``) of a text; a missing text has none."""
         if not text:
             return b""
-        if not self._by_word or "\0" in text or _JOINED_SPACE.search(text):
+        if not self._by_word or "\0" in text or _JOINED_SPACE.search(text) or any(map(text.__contains__, self._specials)):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         self._ids.turn()
         return b"".join(map(self._ids.__getitem__, text.replace(" ", "\0 ").split("\0")))
 
 
 @lru_cache(maxsize=2)
-def word_encoder(path: str) -> WordEncoder:
+def word_encoder(path: str, plain_specials: bool = False) -> WordEncoder:
     """This process's encoder for a tokenizer file."""
-    return WordEncoder(path)
+    return WordEncoder(path, plain_specials=plain_specials)

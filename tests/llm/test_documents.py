@@ -33,7 +33,6 @@ def documents(spark):
 @pytest.fixture(scope="module")
 def encoder():
     tokenizer = Tokenizer.from_file(TOKENIZER)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -47,6 +46,12 @@ def test_remembered_words_give_the_ids_of_whole_texts(encoder):
         assert np.frombuffer(words.encode(text), words.dtype).tolist() == encoder(text)
 
 
+def test_names_of_special_tokens_can_be_plain_text():
+    ids = [np.frombuffer(words.encode("a<|endoftext|>b"), words.dtype).size for words in (
+        WordEncoder(TOKENIZER), WordEncoder(TOKENIZER, plain_specials=True))]
+    assert ids == [3, 9]
+
+
 def test_token_store_round_trip(spark, documents, encoder, scratch_dir):
     rows = documents.select("doc_id", "text").unionByName(documents.where("doc_id IN (4, 5)").select("doc_id", "text"))
     rows = rows.unionByName(spark.createDataFrame([(None, "no key")], "doc_id long, text string"))
@@ -125,6 +130,26 @@ def test_rules_drop_text_unlike_its_language(spark):
     assert {row["doc_id"] for row in verdicts.collect() if not row["kept"]} == {99}
 
 
+def test_rules_judge_languages_of_few_documents(spark):
+    # Made up for the test: five documents of a language, one of which is noise, beside a larger language.
+    texts = [("xx", " ".join(f"kala{chr(97 + n)}{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(400))) for n in range(4)]
+    texts += [("xx", "#$%& " * 3 + " ".join(f"#{k}$%" for k in range(900)))]
+    texts += [("en", " ".join(f"the {chr(97 + n)}{chr(97 + k % 26)}" for k in range(99))) for n in range(9)]
+    documents = spark.createDataFrame([(n, *row) for n, row in enumerate(texts)], "doc_id long, lang string, text string")
+    rows = {row["doc_id"]: row for row in quality_rules.judge_documents(documents).collect()}
+    assert [n for n in range(5) if not rows[n]["kept"]] == [4]
+    # The distances again, in plain Python.
+    common = quality_rules._common_word_table()
+    found = [quality_rules.text_statistics(text, common)[-2:] for lang, text in texts if lang == "xx"]
+    for at, name in enumerate(("character_distance", "word_distance")):
+        shares = np.array([histograms[at] for histograms in found])
+        for n, own in enumerate(shares):
+            middle, total = (own + shares.mean(axis=0)) / 2, 0.0
+            for side in (own, shares.mean(axis=0)):
+                total += sum(p * np.log2(p / m) for p, m in zip(side, middle) if p > 0) / 2
+            assert rows[n][name] == pytest.approx(total**0.5, abs=1e-6)
+
+
 def test_classifier_learns_from_rows_that_are_not_held_out(spark):
     rng = np.random.default_rng(1)
     words = np.array(["river", "stone", "and", "the", "walks", "over", "bridge", "with", "quiet", "song"])
