@@ -33,6 +33,8 @@ COUNTERS, SLICES = 1 << 20, 16
 FILTER_BITS = 1 << 26
 #: Words of 64 parity bits for each set.
 PARITY_WORDS = 8
+#: Documents that share a prefix shingle from which on their pairs are told apart by parity bits.
+CROWD = 8
 #: The most shared prefix shingles that a document asks for.
 MOST_MATCHES = 4
 #: Leaders are asked again until fewer than one in so many of their pairs link.
@@ -258,7 +260,9 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
         if list_all:
             words = F.struct(*[F.col("bits")[at].alias(f"w{at}") for at in range(PARITY_WORDS)])
             bits = measured.groupBy("class").agg(F.first("bits").alias("bits")).select("class", words.alias("bits"))
-            pairs = staged(_pairs_apart(open_entries.join(bits, "class"), percent), "pairs")
+            crowded = open_entries.where(F.col("crowd") >= CROWD).join(bits, "class")
+            few = open_entries.where(F.col("crowd") < CROWD)
+            pairs = staged(_pairs_apart(crowded.unionByName(few, allowMissingColumns=True), percent), "pairs")
         else:
             pairs = staged(_pairs_with_leaders(open_entries, percent), "pairs")
         asked = pairs.count()
@@ -306,7 +310,7 @@ def _bits_alike(a: str, b: str, percent: int) -> Column:
 
 def _entries_apart(entries: DataFrame, roots: DataFrame | None, round_: int) -> DataFrame:
     """Prefix entries of the shingles that still lie in several groups, with each
-    one's group as ``root`` and one ``leader`` for each shingle and round."""
+    one's group as ``root``, and for each shingle one ``leader`` a round and the size of its ``crowd``."""
     if roots is None:
         rooted = entries.withColumn("root", F.col("class"))
     else:
@@ -315,8 +319,8 @@ def _entries_apart(entries: DataFrame, roots: DataFrame | None, round_: int) ->
     # Members of the lowest group lead in turn, so that a large group soon takes in all its near copies.
     turn = F.struct("root", F.xxhash64("class", "shingle", F.lit(round_)))
     leader = F.min_by(F.struct("class", "root", "reach"), turn)
-    apart = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader.alias("leader"))
-    return rooted.join(apart.where("low < high").select("shingle", "leader"), "shingle")
+    apart = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), leader.alias("leader"), F.count("*").alias("crowd"))
+    return rooted.join(apart.where("low < high").select("shingle", "leader", "crowd"), "shingle")
 
 
 def _pairs_with_leaders(entries: DataFrame, percent: int) -> DataFrame:
@@ -331,25 +335,27 @@ def _pairs_apart(entries: DataFrame, percent: int) -> DataFrame:
 
     Groups meet first, by shingle, so that members of one group never meet. The widest
     reach of a group's members tells which groups, and then which members, can link.
-    Single documents and members are also told apart by their parity ``bits``.
+    The smaller of two groups is spelled out first, so that a large one brings only members that
+    can link. Single documents and members are also told apart by their parity ``bits``, where given.
     """
     entries = entries.withColumn("reach", F.struct("reach.*", "bits"))
     widest = F.struct(*(how(f"reach.{name}").alias(name) for name, how in (
         ("low", F.min), ("high", F.max), ("left", F.max), ("matches", F.max))),
-        F.when(F.count("*") == 1, F.first("bits")).alias("bits"))
+        F.when(F.count("*") == 1, F.first("bits")).alias("bits"), F.count("*").alias("members"))
     groups = entries.groupBy("shingle", "root").agg(widest.alias("ours"))
     others = groups.select("shingle", F.col("root").alias("other"), F.col("ours").alias("theirs"))
 
     def can_link(a: str, b: str) -> Column:
         return _may_link(a, b, percent) & _bits_alike(a, b, percent)
 
-    meetings = groups.join(others, "shingle").where("root < other").where(can_link("ours", "theirs"))
+    meetings = groups.join(others, "shingle").where(
+        "(ours.members, root) < (theirs.members, other)").where(can_link("ours", "theirs"))
     a = entries.select("shingle", "root", F.col("class").alias("a"), F.col("reach").alias("of_a"))
     b = entries.select("shingle", F.col("root").alias("other"), F.col("class").alias("b"), F.col("reach").alias("of_b"))
     met = (
         meetings.join(a, ["shingle", "root"]).where(can_link("of_a", "theirs"))
         .join(b, ["shingle", "other"]).where(can_link("of_a", "of_b"))
     )
-    return met.groupBy("a", "b").agg(
+    return met.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(
         F.count("*").alias("shared"), F.first(F.least("of_a.matches", "of_b.matches")).alias("matches")
     ).where("shared >= matches").select("a", "b")

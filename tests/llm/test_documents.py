@@ -171,11 +171,12 @@ def brute_force_groups(texts):
         words = WORD.findall((text or "").translate(lower))
         sets.append({tuple(words[at:at + 5]) for at in range(max(1, len(words) - 4))} if words else set())
     root = list(range(len(sets)))
+    links = [
+        (a, b) for a, one in enumerate(sets) for b, other in enumerate(sets[:a])
+        if one and other and 100 * len(one & other) >= 80 * len(one | other)]
     for _ in sets:  # as many sweeps as a chain of links could need
-        for a, one in enumerate(sets):
-            for b, other in enumerate(sets[:a]):
-                if one and other and 100 * len(one & other) >= 80 * len(one | other):
-                    root[a] = root[b] = min(root[a], root[b])
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
     return [(len(one), group) for one, group in zip(sets, root, strict=True)]
 
 
