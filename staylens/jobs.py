@@ -4,6 +4,7 @@ Run from the command line::
 
     python -m staylens.jobs ingest         TABLES OUT
     python -m staylens.jobs reports        TABLES OUT
+    python -m staylens.jobs exports        EXPORTS OUT
     python -m staylens.jobs neighbourhoods TABLES OUT
     python -m staylens.jobs amenities      TABLES OUT
     python -m staylens.jobs saved-map      TABLES MAP
@@ -11,6 +12,7 @@ Run from the command line::
     python -m staylens.jobs trips          TABLES OUT
     python -m staylens.jobs alternatives   TABLES OUT LISTING_ID DATE X_PERCENT Y_KM N
 
+``EXPORTS`` holds tab-separated exports as ``<name>.tsv``.
 ``TABLES`` holds the raw tables as ``<name>.parquet``; ``OUT`` must be a
 shared folder and is created by the job. ``MAP`` is an existing
 listing-to-neighbourhood file, from which ``saved-map`` lists amenities.
@@ -23,14 +25,16 @@ import sys
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from .plans import guests, income, ingest, market, neighbourhoods, pricing, profile, recommend, stays
 from .refresh import TypedTables, city_market, merge_delivery
-from .sources.delimited import read_report, write_report
-from .sources.tables import RentalTables
+from .sources.delimited import export_lines, fields_as_columns, read_header, read_report, write_report
+from .sources.tables import RentalTables, typed_columns
 from .sources.workspace import fresh_folder
 
 # File names of the map extracts: every candidate, those free on the date, and the anchor listing itself.
@@ -38,6 +42,9 @@ CANDIDATES_EXTRACT = "alternatives_map.tsv"
 FREE_EXTRACT = "alternatives_free_on_date_map.tsv"
 ANCHOR_EXTRACT = "anchor_map.tsv"
 
+# Tables that arrive as tab-separated exports.
+EXPORTED = ("listings", "reviews", "calendar", "neighbourhood_labels")
+
 # Reports written concurrently by rental_reports_run.
 REPORT_WRITERS = 8
 
@@ -99,13 +106,48 @@ def rental_reports_run(spark: SparkSession, folder: str, out: str | None = None)
     Returns (report, file, rows).
     """
     out = out or fresh_folder(spark, "rental-reports")
-    tables = RentalTables.read(spark, folder)
-    current = _staged(spark, ingest.current_listings(tables.listings), f"{out}/_stage/listings")
+    return _rental_reports(spark, RentalTables.read(spark, folder), out)
+
+
+def _rental_reports(spark: SparkSession, tables: RentalTables, out: str) -> DataFrame:
+    """Write the thirteen reports. Raw listings are staged once, as two reports need them differently."""
+    raw = _staged(spark, tables.listings, f"{out}/_stage/scrapes")
+    current = _staged(spark, ingest.current_listings(raw), f"{out}/_stage/listings")
     reviews = _staged(spark, guests.guest_reviews(tables.reviews), f"{out}/_stage/reviews")
-    profiled = ("column_distinct_counts", "2b.csv", profile.column_distinct_counts(tables.listings), ["column"])
+    profiled = ("column_distinct_counts", "2b.csv", profile.column_distinct_counts(raw), ["column"])
     return _write_reports(spark, [profiled, *_market_reports(current, reviews, tables.calendar)], out)
 
 
+def export_reports_run(spark: SparkSession, files: dict[str, str], out: str | None = None) -> DataFrame:
+    """Typed tables and all reports from the scraper's tab-separated exports.
+
+    ``files`` names the export of each table: listings, reviews, calendar and
+    neighbourhood_labels. Lines without the header's number of fields are kept whole in
+    ``rejected``, with their file, and take no part in the rest. Writes the typed tables and
+    ``reports`` too. Returns per table the lines found, accepted and rejected, and the typed rows.
+    """
+    out = out or fresh_folder(spark, "export-reports")
+    raw, rejected, counts = {}, [], {}
+    for name, path in files.items():
+        lines = _staged(spark, export_lines(spark, path), f"{out}/_stage/lines/{name}")
+        fields = fields_as_columns(lines.where("accepted"), read_header(spark, path))
+        raw[name] = _staged(spark, typed_columns(fields, name), f"{out}/_stage/raw/{name}")
+        rejected.append(lines.where("NOT accepted").select(F.lit(path).alias("file"), "line"))
+        counts[name] = lines.agg(F.count(F.lit(1)), F.count_if("accepted")).first()
+    reduce(DataFrame.unionByName, rejected).write.parquet(f"{out}/rejected")
+    typed = {
+        "listings": ingest.current_listings(raw["listings"]),
+        "reviews": ingest.distinct_reviews(raw["reviews"]),
+        "calendar": ingest.typed_calendar(raw["calendar"]),
+        "neighbourhood_labels": ingest.flagged_labels(raw["neighbourhood_labels"], raw["listings"]),
+    }
+    rows = {name: _staged(spark, table, f"{out}/{name}").count() for name, table in typed.items()}
+    _rental_reports(spark, RentalTables(raw["listings"], raw["reviews"], raw["calendar"]), f"{out}/reports")
+    return spark.createDataFrame(
+        [(name, lines, accepted, lines - accepted, rows[name]) for name, (lines, accepted) in counts.items()],
+        "table string, lines bigint, accepted bigint, rejected bigint, typed_rows bigint")
+
+
 def _market_reports(current: DataFrame, reviews: DataFrame, calendar: DataFrame) -> list[tuple]:
     """Every report that typed listings and distinct reviews can answer."""
     # Each report with the file name it is published under.
@@ -315,6 +357,7 @@ def main(argv: Sequence[str]) -> int:
     runs = {
         "ingest": lambda s: ingest_run(s, folder, out),
         "reports": lambda s: rental_reports_run(s, folder, out),
+        "exports": lambda s: export_reports_run(s, {name: f"{folder}/{name}.tsv" for name in EXPORTED}, out),
         "neighbourhoods": lambda s: neighbourhood_assignment_run(s, folder, out),
         "amenities": lambda s: amenities_by_neighbourhood_run(s, folder, out),
         "saved-map": lambda s: amenities_from_saved_map(s, folder, out),

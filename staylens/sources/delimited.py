@@ -7,6 +7,7 @@ with a header.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,31 +27,39 @@ def read_header(spark: SparkSession, path: str, sep: str = "\t") -> list[str]:
     return first[0].split(sep)
 
 
+def export_lines(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
+    """Every data line of an unquoted delimited export whole, with its ``fields``.
+
+    Lines equal to the file's first are headers and are dropped wherever they occur, as are
+    blank lines. ``accepted`` tells whether a line has as many fields as the header.
+    """
+    names = read_header(spark, path, sep)
+    lines = spark.read.text(path).where((F.col("value") != "") & (F.col("value") != sep.join(names)))
+    fields = F.split("value", re.escape(sep), -1)
+    return lines.select(F.col("value").alias("line"), fields.alias("fields"), (F.size(fields) == len(names)).alias("accepted"))
+
+
+def fields_as_columns(lines: DataFrame, names: Sequence[str], sep: str = "\t") -> DataFrame:
+    """The ``fields`` of lines as text columns: '' where a line is short, and what a long
+    line has left over stays, with its separators, in the last column."""
+    last = len(names) - 1
+    rest = F.array_join(F.slice("fields", last + 1, F.greatest(F.size("fields") - last, F.lit(0))), sep)
+    fields = [F.coalesce(F.get("fields", F.lit(at)), F.lit("")) for at in range(last)]
+    return lines.select(*[field.alias(name) for field, name in zip([*fields, rest], names)])
+
+
 def read_delimited_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                         sep: str = "\t") -> DataFrame:
     """Every data line of an unquoted delimited export as all-text columns.
 
     Quote characters and backslashes are ordinary text, empty fields become
     '', and every line equal to the header is dropped wherever it occurs.
-    Blank lines are skipped, a short line is padded with '' and a long line
-    keeps only its first fields. Column names come from ``columns`` or, when
+    Blank lines are skipped. No field is lost: a short line is padded with '' and the last
+    column takes all that a long line has left. Column names come from ``columns`` or, when
     omitted, from the file's first line.
     """
     names = list(columns) if columns is not None else read_header(spark, path, sep)
-    reader = (
-        spark.read.schema(text_schema(names))
-        .option("sep", sep)
-        .option("header", True)
-        .option("quote", "")
-        .option("escape", "")
-        .option("comment", "")
-        .option("mode", "PERMISSIVE")
-    )
-    rows = reader.csv(path).na.fill("", names)
-    header_repeat = F.lit(True)
-    for name in names:
-        header_repeat = header_repeat & (F.col(name) == F.lit(name))
-    return rows.where(~header_repeat)
+    return fields_as_columns(export_lines(spark, path, sep), names, sep)
 
 
 def write_report(df: DataFrame, path: str, sep: str = ",", order: Sequence[str] | None = None,

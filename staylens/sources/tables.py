@@ -20,6 +20,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def typed_columns(text: DataFrame, name: str) -> DataFrame:
+    """All-text columns in the declared schema of table ``name``; what doesn't parse or is missing is NULL."""
+    return text.select([
+        (F.col(field.name).try_cast(field.dataType) if field.name in text.columns else F.lit(None).cast(field.dataType)).alias(field.name)
+        for field in TABLE_SCHEMAS[name].fields])
+
+
 class RentalTables:
     """The five raw inputs, each a lazy DataFrame.
 
@@ -90,14 +97,7 @@ class RentalTables:
         from .geojson import read_geojson_features
 
         def typed(path: str, name: str) -> DataFrame:
-            text = read_delimited_text(spark, path, sep=sep)
-            columns = []
-            for field in TABLE_SCHEMAS[name].fields:
-                if field.name in text.columns:
-                    columns.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-                else:
-                    columns.append(F.lit(None).cast(field.dataType).alias(field.name))
-            return text.select(columns)
+            return typed_columns(read_delimited_text(spark, path, sep=sep), name)
 
         return cls(
             listings=typed(listings, "listings"),

@@ -39,7 +39,7 @@ def test_unquoted_export_keeps_every_field(spark, scratch_dir):
     rows = sorted(tuple(r) for r in read_delimited_text(spark, path).collect())
     assert rows == [
         ("1", '"Sunny', "Oak"), ("2", "", "  Elm  "), ("2", "", "  Elm  "), ("3", "back\\slash", ""),
-        ("4", "short", ""), ("5", "long", "Ash"),
+        ("4", "short", ""), ("5", "long", "Ash\textra"),
     ]
 
 

@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from table_folders import tables
+from staylens.sources.schemas import TABLE_SCHEMAS
 from staylens import jobs
 from staylens.plans import ingest, recommend
 from staylens.plans.recommend import UnknownListingError
@@ -65,3 +66,26 @@ def test_entry_points_take_parameters(spark):
     assert len(wide) == 3 and [r.rank for r in wide] == [1, 2, 3]
     assert queries.sample_listings(spark, folder, fraction=1.0).count() == queries.ingest_listings(spark, folder).count()
     assert queries.review_gaps(spark, folder, min_gap_days=100_000).count() == 0
+
+
+def test_damaged_export_lines_are_kept_aside(spark, scratch_dir):
+    # Export lines made up for the test, some with a field too many or too few.
+    folder, out = os.path.join(scratch_dir, "damaged"), os.path.join(scratch_dir, "damaged-out")
+    os.makedirs(folder)
+    header = "\t".join(TABLE_SCHEMAS["listings"].fieldNames())
+    listing = "\tFlat\t7\tAnn\t1\tAsh\tPrivate room\t$90.00\t1.5\t48.1\t16.2\t{tv}\t2\t\t2016-09-15 10:00:00"
+    exports = {
+        "listings": [header, f"1{listing}", f"2{listing}\tx", f"3{listing}", header],
+        "reviews": ["id\tlisting_id\tdate\treviewer_id\treviewer_name\tcomments", "1\t1\t2016-01-01\t5\tBo\t\"fine", "2\t1\t2016-01-01\t5"],
+        "calendar": ["listing_id\tdate\tavailable\tprice", "1\t2016-12-01\tf\t", "1\t2016-12-01\tf\t"],
+        "neighbourhood_labels": ["id\tneighbourhood", "1\tElm", "1"],
+    }
+    for name, lines in exports.items():
+        with open(f"{folder}/{name}.tsv", "w", encoding="utf-8") as file:
+            file.write("\n".join(lines) + "\n")
+    found = jobs.export_reports_run(spark, {name: f"{folder}/{name}.tsv" for name in exports}, out)
+    assert sorted(map(tuple, found.collect())) == [
+        ("calendar", 2, 2, 0, 1), ("listings", 3, 2, 1, 2), ("neighbourhood_labels", 2, 1, 1, 1), ("reviews", 2, 1, 1, 1)]
+    rejected = {(os.path.basename(row["file"]), row["line"]) for row in spark.read.parquet(f"{out}/rejected").collect()}
+    assert rejected == {("listings.tsv", f"2{listing}\tx"), ("reviews.tsv", "2\t1\t2016-01-01\t5"), ("neighbourhood_labels.tsv", "1")}
+    assert len([name for name in os.listdir(f"{out}/reports") if name.endswith(".csv")]) == 13
