@@ -32,7 +32,7 @@ COUNTERS, SLICES = 1 << 20, 16
 #: Bits of the filter that spots shingles which two documents share.
 FILTER_BITS = 1 << 26
 #: Words of 64 parity bits for each set.
-PARITY_WORDS = 8
+PARITY_WORDS = 16
 #: Documents that share a prefix shingle from which on their pairs are told apart by parity bits.
 CROWD = 8
 #: The most shared prefix shingles that a document asks for.
@@ -60,7 +60,7 @@ def set_class(found: np.ndarray) -> int:
 
 
 def parity_bits(found: np.ndarray) -> list[int]:
-    """For each of a few hundred hash values, whether a set has it an odd number of times."""
+    """For each of about a thousand hash values, whether a set has it an odd number of times."""
     places = (mix(found + np.uint64(1)) % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
     odd = np.bincount(places, minlength=64 * PARITY_WORDS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
