@@ -258,8 +258,7 @@ def similar_documents(documents: DataFrame, size: int = 5, percent: int = 80) ->
     while True:
         open_entries = staged(_entries_apart(entries, roots, round_), "open-prefixes")
         if list_all:
-            words = F.struct(*[F.col("bits")[at].alias(f"w{at}") for at in range(PARITY_WORDS)])
-            bits = measured.groupBy("class").agg(F.first("bits").alias("bits")).select("class", words.alias("bits"))
+            bits = measured.groupBy("class").agg(F.first("bits").alias("bits"))
             crowded = open_entries.where(F.col("crowd") >= CROWD).join(bits, "class")
             few = open_entries.where(F.col("crowd") < CROWD)
             pairs = staged(_pairs_apart(crowded.unionByName(few, allowMissingColumns=True), percent), "pairs")
@@ -304,7 +303,8 @@ def _bits_alike(a: str, b: str, percent: int) -> Column:
 
     Each bit that differs stands for a shingle that only one of the sets has. Groups without bits pass.
     """
-    differing = " + ".join(f"bit_count({a}.bits.w{at} ^ {b}.bits.w{at})" for at in range(PARITY_WORDS))
+    # One expression over whole arrays: Spark's optimizer takes very long over many separate columns.
+    differing = f"aggregate(zip_with({a}.bits, {b}.bits, (x, y) -> bit_count(x ^ y)), 0, (total, x) -> total + x)"
     return F.expr(f"coalesce({100 + percent} * ({differing}) <= {100 - percent} * ({a}.high + {b}.high), true)")
 
 
