@@ -80,10 +80,11 @@ def shard_documents(documents: DataFrame, n_shards: int, row_bytes: int = 16, sl
     ).write.parquet(folder)
     sizes = spark.read.parquet(folder)
     loads = {row["cell"]: row["load"] for row in sizes.groupBy("cell").agg(F.sum("size").alias("load")).collect()}
-    heavy = [cell for cell, load in loads.items() if load > HEAVY_CELL * sum(loads.values()) / n_shards]
+    most = HEAVY_CELL * sum(loads.values()) / n_shards
+    heavy = [cell for cell, load in loads.items() if load > most]
     part = F.when(F.col("cell").isin(heavy), F.pmod(F.xxhash64("row"), F.lit(PARTS))).otherwise(0).cast("int")
     sizes = sizes.withColumn("part", part)
-    parts = {(cell, 0): load for cell, load in loads.items() if cell not in set(heavy)}
+    parts = {(cell, 0): load for cell, load in loads.items() if load <= most}
     if heavy:
         split = sizes.where(F.col("cell").isin(heavy)).groupBy("cell", "part").agg(F.sum("size").alias("load"))
         parts |= {(row["cell"], row["part"]): row["load"] for row in split.collect()}
