@@ -10,6 +10,9 @@ Run from the command line::
     python -m staylens.jobs saved-map      TABLES MAP
     python -m staylens.jobs prices         TABLES OUT
     python -m staylens.jobs trips          TABLES OUT
+    python -m staylens.jobs authority      TABLES OUT
+    python -m staylens.jobs map-tiles      TABLES OUT
+    python -m staylens.jobs forecast       TABLES OUT [FIRST_DAY]
     python -m staylens.jobs alternatives   TABLES OUT LISTING_ID DATE X_PERCENT Y_KM N
 
 ``EXPORTS`` holds tab-separated exports as ``<name>.tsv``.
@@ -31,7 +34,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from .plans import guests, income, ingest, market, neighbourhoods, pricing, profile, recommend, stays
+from .plans import (
+    authority, forecast, guests, income, ingest, market, neighbourhoods, pricing, profile, recommend, stays, tiles,
+)
 from .refresh import TypedTables, city_market, merge_delivery
 from .sources.delimited import export_lines, fields_as_columns, read_header, read_report, write_report
 from .sources.tables import RentalTables, typed_columns
@@ -302,6 +307,43 @@ def guest_trips_run(spark: SparkSession, folder: str, out: str | None = None) ->
     return _staged(spark, stays.guest_trips(days), f"{out}/trips")
 
 
+def listing_authority_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rank listings by how travelled guests lead to them. Writes ``scores`` and reads them back."""
+    out = out or fresh_folder(spark, "listing-authority")
+    tables = RentalTables.read(spark, folder)
+    current = _staged(spark, ingest.current_listings(tables.listings).select("id"), f"{out}/_stage/listings")
+    links = _staged(spark, authority.linking_stays(stays.listing_guests(tables.reviews, current)), f"{out}/_stage/links")
+    return _staged(spark, authority.listing_authority(current, links), f"{out}/scores")
+
+
+def price_map_tiles_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Listings and prices per map tile. Writes ``tiles`` and a map extract ``zoom_<level>.tsv`` per zoom level."""
+    out = out or fresh_folder(spark, "map-tiles")
+    found = _staged(spark, tiles.price_map_tiles(ingest.current_listings(RentalTables.read(spark, folder).listings)), f"{out}/tiles")
+    first, last = tiles.ZOOM_LEVELS
+
+    def write(zoom: int) -> None:
+        write_report(found.where(F.col("zoom") == zoom), f"{out}/zoom_{zoom}.tsv", sep="\t", single_file=False)
+
+    with ThreadPoolExecutor(REPORT_WRITERS) as pool:
+        list(pool.map(write, range(first, last + 1)))
+    return found
+
+
+def occupancy_forecast_run(spark: SparkSession, folder: str, out: str | None = None,
+                           first_day: dt.date = dt.date(2017, 1, 1)) -> DataFrame:
+    """The chance of each night from ``first_day`` on to be booked, learned from the nights before.
+
+    Writes ``forecast`` and ``errors``: the mean error beside that of a plain guess, for the
+    nights whose outcome is known. Returns the forecast.
+    """
+    out = out or fresh_folder(spark, "occupancy-forecast")
+    nights = _staged(spark, ingest.typed_calendar(RentalTables.read(spark, folder).calendar), f"{out}/_stage/nights")
+    chances = _staged(spark, forecast.occupancy_forecast(nights, first_day), f"{out}/forecast")
+    write_report(forecast.forecast_errors(chances, nights, first_day), f"{out}/errors")
+    return chances
+
+
 @dataclass(frozen=True)
 class AlternativesRequest:
     """The recommender's five command-line arguments, checked."""
@@ -363,6 +405,9 @@ def main(argv: Sequence[str]) -> int:
         "saved-map": lambda s: amenities_from_saved_map(s, folder, out),
         "prices": lambda s: price_model_run(s, folder, out),
         "trips": lambda s: guest_trips_run(s, folder, out),
+        "authority": lambda s: listing_authority_run(s, folder, out),
+        "map-tiles": lambda s: price_map_tiles_run(s, folder, out),
+        "forecast": lambda s: occupancy_forecast_run(s, folder, out, *map(dt.date.fromisoformat, rest)),
         "alternatives": lambda s: alternatives_run(s, folder, rest, out),
     }
     if job not in runs:

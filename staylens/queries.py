@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from . import jobs
 from .plans import (
-    amenities, comparables, guests, income, ingest, market, neighbourhoods, occupancy, portfolio, pricing, profile, quality,
-    recommend, sites, stays,
+    amenities, borders, comparables, guests, income, ingest, market, neighbourhoods, occupancy, portfolio, pricing, profile,
+    quality, recommend, sites, stays, tiles,
 )
 from .sources.tables import RentalTables, read_table
 
@@ -500,6 +500,26 @@ def nearest_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     return neighbourhoods.nearest_neighbourhood(_current(spark, folder), _tables(spark, folder).neighbourhoods)
 
 
+def neighbourhood_borders(spark: SparkSession, folder: str, reach_km: float = 0.2) -> DataFrame:
+    """Neighbourhoods that lie side by side, with the length of their common border."""
+    return borders.neighbourhood_borders(_tables(spark, folder).neighbourhoods, reach_km)
+
+
+def listing_authority(spark: SparkSession, folder: str) -> DataFrame:
+    """How well travelled guests lead to each listing; written as a table."""
+    return jobs.listing_authority_run(spark, folder)
+
+
+def price_map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and prices per map tile and zoom level; written as map extracts."""
+    return jobs.price_map_tiles_run(spark, folder)
+
+
+def occupancy_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of each coming night to be booked; written with its error."""
+    return jobs.occupancy_forecast_run(spark, folder)
+
+
 def repeat_guests(spark: SparkSession, folder: str) -> DataFrame:
     """Guests who came back to a listing, and how loyal each host's guests are."""
     return stays.repeat_guests(_tables(spark, folder).reviews, _current(spark, folder))
@@ -593,6 +613,7 @@ REFERENCE_SQL = {
     "guest_trips": stays.GUEST_TRIPS_SQL,
     "review_bursts": stays.REVIEW_BURSTS_SQL,
     "nearest_neighbourhood": neighbourhoods.NEAREST_NEIGHBOURHOOD_SQL,
+    "price_map_tiles": tiles.PRICE_MAP_TILES_SQL,
     "repeat_guests": stays.REPEAT_GUESTS_SQL,
     "monthly_bookings_by_city": stays.MONTHLY_BOOKINGS_BY_CITY_SQL,
     "guests_also_stayed": stays.GUESTS_ALSO_STAYED_SQL,
