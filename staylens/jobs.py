@@ -12,6 +12,7 @@ Run from the command line::
     python -m staylens.jobs trips          TABLES OUT
     python -m staylens.jobs authority      TABLES OUT
     python -m staylens.jobs map-tiles      TABLES OUT
+    python -m staylens.jobs duplicates     TABLES OUT
     python -m staylens.jobs forecast       TABLES OUT [FIRST_DAY]
     python -m staylens.jobs alternatives   TABLES OUT LISTING_ID DATE X_PERCENT Y_KM N
 
@@ -35,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from .plans import (
-    authority, forecast, guests, income, ingest, market, neighbourhoods, pricing, profile, recommend, stays, tiles,
+    authority, duplicates, forecast, guests, income, ingest, market, neighbourhoods, pricing, profile, recommend, stays,
+    tiles,
 )
 from .refresh import TypedTables, city_market, merge_delivery
 from .sources.delimited import export_lines, fields_as_columns, read_header, read_report, write_report
@@ -316,6 +318,19 @@ def listing_authority_run(spark: SparkSession, folder: str, out: str | None = No
     return _staged(spark, authority.listing_authority(current, links), f"{out}/scores")
 
 
+def duplicate_properties_run(spark: SparkSession, listings: DataFrame, out: str | None = None) -> DataFrame:
+    """Find flats that are listed more than once among typed ``listings``, also under different hosts.
+
+    Writes ``weights``, which tell how much each likeness counts, and ``properties``, which is returned.
+    """
+    out = out or fresh_folder(spark, "duplicate-properties")
+    compared = _staged(spark, duplicates.profiles(listings), f"{out}/_stage/profiles")
+    levels = _staged(spark, duplicates.likeness(duplicates.nearby_pairs(compared), compared), f"{out}/_stage/pairs")
+    weights, start = duplicates.learn_weights(levels, compared)
+    write_report(spark.createDataFrame(weights), f"{out}/weights", order=["likeness", "level"])
+    return _staged(spark, duplicates.same_flats(levels, weights, start), f"{out}/properties")
+
+
 def price_map_tiles_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Listings and prices per map tile. Writes ``tiles`` and a map extract ``zoom_<level>.tsv`` per zoom level."""
     out = out or fresh_folder(spark, "map-tiles")
@@ -407,6 +422,7 @@ def main(argv: Sequence[str]) -> int:
         "trips": lambda s: guest_trips_run(s, folder, out),
         "authority": lambda s: listing_authority_run(s, folder, out),
         "map-tiles": lambda s: price_map_tiles_run(s, folder, out),
+        "duplicates": lambda s: duplicate_properties_run(s, ingest.current_listings(RentalTables.read(s, folder).listings), out),
         "forecast": lambda s: occupancy_forecast_run(s, folder, out, *map(dt.date.fromisoformat, rest)),
         "alternatives": lambda s: alternatives_run(s, folder, rest, out),
     }
