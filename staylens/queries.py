@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from . import jobs
 from .plans import (
     amenities, borders, comparables, guests, income, ingest, market, neighbourhoods, occupancy, portfolio, pricing, profile,
-    quality, recommend, sites, stays, tiles,
+    quality, recommend, sites, stays,
 )
 from .sources.tables import RentalTables, read_table
 
@@ -613,7 +613,6 @@ REFERENCE_SQL = {
     "guest_trips": stays.GUEST_TRIPS_SQL,
     "review_bursts": stays.REVIEW_BURSTS_SQL,
     "nearest_neighbourhood": neighbourhoods.NEAREST_NEIGHBOURHOOD_SQL,
-    "price_map_tiles": tiles.PRICE_MAP_TILES_SQL,
     "repeat_guests": stays.REPEAT_GUESTS_SQL,
     "monthly_bookings_by_city": stays.MONTHLY_BOOKINGS_BY_CITY_SQL,
     "guests_also_stayed": stays.GUESTS_ALSO_STAYED_SQL,

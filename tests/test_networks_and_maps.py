@@ -11,6 +11,7 @@ import random
 import numpy as np
 import pytest
 
+from compare import duckdb_views
 from staylens import jobs
 from staylens.plans import authority, borders, forecast, tiles
 from staylens.sources.delimited import read_report
@@ -157,3 +158,13 @@ def test_jobs_write_forecast_errors_and_map_extracts(spark, scratch_dir):
     for zoom in (6, 16):
         extract = read_report(spark, f"{out}/zoom_{zoom}.tsv", found.schema, sep="\t")
         assert sorted(extract.collect()) == sorted(found.where(f"zoom = {zoom}").collect())
+
+
+def test_tiles_equal_reference_sql(spark):
+    folder = tables("sf0.01")
+    found = sorted(map(tuple, jobs.price_map_tiles_run(spark, folder).collect()), key=lambda row: row[:3])
+    expected = sorted(duckdb_views(folder).execute(tiles.PRICE_MAP_TILES_SQL).fetchall(), key=lambda row: row[:3])
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    # Means of coordinates depend on the order of adding in their last digits.
+    for ours, theirs in zip(found, expected):
+        assert ours[4:] == pytest.approx(theirs[4:], rel=1e-12)
