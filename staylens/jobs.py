@@ -5,6 +5,7 @@ Run from the command line::
     python -m staylens.jobs ingest         TABLES OUT
     python -m staylens.jobs reports        TABLES OUT
     python -m staylens.jobs exports        EXPORTS OUT
+    python -m staylens.jobs refresh        TABLES OUT [EARLIER_OUT]
     python -m staylens.jobs neighbourhoods TABLES OUT
     python -m staylens.jobs amenities      TABLES OUT
     python -m staylens.jobs saved-map      TABLES MAP
@@ -18,7 +19,8 @@ Run from the command line::
 
 ``EXPORTS`` holds tab-separated exports as ``<name>.tsv``.
 ``TABLES`` holds the raw tables as ``<name>.parquet``; ``OUT`` must be a
-shared folder and is created by the job. ``MAP`` is an existing
+shared folder and is created by the job. ``refresh`` merges the tables into those
+that an earlier refresh left in ``EARLIER_OUT``, which must be kept. ``MAP`` is an existing
 listing-to-neighbourhood file, from which ``saved-map`` lists amenities.
 """
 
@@ -230,6 +232,18 @@ def market_refresh_run(spark: SparkSession, deliveries: Iterable[RentalTables],
     return city_market(stored)
 
 
+def refresh_run(spark: SparkSession, folder: str, out: str, earlier: str | None = None) -> DataFrame:
+    """Merge the raw tables in ``folder`` into the typed tables of an ``earlier`` run, if any, and report from them.
+
+    Writes the changed parts of the tables to ``<out>/tables`` and the market reports to
+    ``<out>/reports``. Returns the market figures of every city.
+    """
+    stored = TypedTables.read_merged(spark, f"{earlier}/tables") if earlier else None
+    merged = merge_delivery(spark, RentalTables.read(spark, folder), f"{out}/tables", stored)
+    reports_from_typed(spark, merged, f"{out}/reports")
+    return city_market(merged)
+
+
 def reports_from_typed(spark: SparkSession, tables: TypedTables, out: str) -> DataFrame:
     """The listing, host and guest reports from stored typed tables.
 
@@ -415,6 +429,7 @@ def main(argv: Sequence[str]) -> int:
         "ingest": lambda s: ingest_run(s, folder, out),
         "reports": lambda s: rental_reports_run(s, folder, out),
         "exports": lambda s: export_reports_run(s, {name: f"{folder}/{name}.tsv" for name in EXPORTED}, out),
+        "refresh": lambda s: refresh_run(s, folder, out, *rest),
         "neighbourhoods": lambda s: neighbourhood_assignment_run(s, folder, out),
         "amenities": lambda s: amenities_by_neighbourhood_run(s, folder, out),
         "saved-map": lambda s: amenities_from_saved_map(s, folder, out),

@@ -6,6 +6,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from table_folders import tables
@@ -69,6 +70,33 @@ def test_a_delivery_merged_twice_changes_nothing(spark, scratch_dir):
     assert diff(spark_rows(once.listings), spark_rows(ingest.current_listings(raw.listings))) is None
 
 
+def test_a_delivery_writes_only_the_buckets_it_touches(spark, scratch_dir):
+    raw = RentalTables.read(spark, tables("sf0.01"))
+    out = os.path.join(scratch_dir, f"refresh-{uuid.uuid4().hex}")
+    first = merge_delivery(spark, raw, f"{out}/v1", buckets=8)
+    one = first.listings.agg(F.min("id")).first()[0]
+    newer = raw.listings.where(F.col("id") == one).limit(1).withColumn("last_scraped", F.lit("2030-01-01").cast("timestamp"))
+    small = RentalTables(listings=newer, reviews=raw.reviews.limit(0), calendar=raw.calendar.limit(0))
+    second = merge_delivery(spark, small, f"{out}/v2", first)
+    moved = {(name, bucket) for name, lies in second.folders.items() for bucket, folder in lies.items()
+             if folder != first.folders[name][bucket]}
+    assert len(moved) == 1 and {name for name, _ in moved} == {"listings"}
+    assert second.listings.where("last_scraped > '2029-01-01'").select("id").collect() == [(one,)]
+    for name in ("listings", "reviews", "calendar"):
+        assert getattr(second, name).count() == getattr(first, name).count()
+
+
+def test_tables_of_an_ingest_are_put_in_buckets_by_the_first_merge(spark, scratch_dir):
+    raw = RentalTables.read(spark, tables("sf0.001"))
+    out = os.path.join(scratch_dir, f"refresh-{uuid.uuid4().hex}")
+    jobs.ingest_run(spark, tables("sf0.001"), f"{out}/v0")
+    nothing = RentalTables(**{name: getattr(raw, name).limit(0) for name in ("listings", "reviews", "calendar")})
+    merged = merge_delivery(spark, nothing, f"{out}/v1", TypedTables.read(spark, f"{out}/v0"))
+    assert diff(spark_rows(merged.listings), spark_rows(ingest.current_listings(raw.listings))) is None
+    empty = merge_delivery(spark, nothing, f"{out}/v2")
+    assert empty.reviews.collect() == [] and empty.listings.columns == merged.listings.columns
+
+
 def test_reports_from_typed_tables_equal_those_from_raw_tables(spark, scratch_dir):
     folder = tables("sf0.01")
     out = os.path.join(scratch_dir, f"typed-{uuid.uuid4().hex}")
