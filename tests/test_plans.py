@@ -57,3 +57,8 @@ def test_single_anchor_search_is_one_scan_with_a_map_side_top_n(spark, folder):
     assert "TakeOrderedAndProject" in text
     assert not any(join in text for join in ("HashJoin", "SortMergeJoin", "NestedLoopJoin"))
     assert text.count("FileScan parquet") == 1
+
+
+def test_nights_are_summed_per_listing_and_never_broadcast(spark, folder):
+    text = plan(queries.neighbourhood_occupancy(spark, folder))
+    assert "SortMergeJoin [listing_id" in text
