@@ -23,6 +23,8 @@ from .sqltext import CURRENT_CTE, HAVERSINE_SQL
 
 TILE = ["room_type", "band", "cell"]
 _COUNTS = f"array<struct<price: {PRICE_TYPE}, n: bigint>>"
+#: Single distances that one task measures, about: its memory grows with them.
+DISTANCES_PER_TASK = 10_000_000
 # Bounds this close to the radius, relative to it, leave the decision to single distances.
 _MARGIN = 1e-9
 
@@ -67,11 +69,14 @@ def _bounds(a: Column, b: Column) -> tuple[Column, Column]:
 
 
 def _leaf_pairs(points: DataFrame, radius_km: float) -> DataFrame:
-    """Pairs of leaves that may hold listings within the radius; ``whole`` when all of them are."""
+    """Pairs of leaves that may hold listings within the radius; ``whole`` when all of them are.
+
+    ``distances`` counts the pairs of listings in them.
+    """
     leaves = points.groupBy("leaf").agg(
         F.min("latitude").alias("south"), F.max("latitude").alias("north"),
-        F.min("longitude").alias("west"), F.max("longitude").alias("east"),
-    ).select("leaf", F.struct("south", "north", "west", "east").alias("box"))
+        F.min("longitude").alias("west"), F.max("longitude").alias("east"), F.count(F.lit(1)).alias("n"),
+    ).select("leaf", F.struct("south", "north", "west", "east", "n").alias("box"))
     # The cells around both ends of a leaf are those around all of its listings.
     ends = leaves.select(
         "leaf", "box", "leaf.room_type", F.col("box.south").alias("_lat"), F.explode(F.array("box.west", "box.east")).alias("_lon"))
@@ -80,7 +85,7 @@ def _leaf_pairs(points: DataFrame, radius_km: float) -> DataFrame:
     least, most = _bounds(F.col("box"), F.col("other_box"))
     limit = math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2)) ** 2
     return near.join(others, TILE).where(least <= limit * (1 + _MARGIN)).select(
-        "leaf", "other", (most <= limit * (1 - _MARGIN)).alias("whole"))
+        "leaf", "other", (most <= limit * (1 - _MARGIN)).alias("whole"), (F.col("box.n") * F.col("other_box.n")).alias("distances"))
 
 
 def _median(counts: Column, total: Column) -> Column:
@@ -101,15 +106,20 @@ def comparable_prices(listings: DataFrame, radius_km: float = 1.0, leaf_size: in
 
     Comparables are all other such listings of the same room type within the radius.
     A listing without a room type has none. ``ratio`` is the price over the
-    median; both are NULL without comparables. The listings' leaves are written to the
-    shared work folder once.
+    median; both are NULL without comparables. The listings' leaves and the pairs of leaves are
+    written to the shared work folder once.
     """
     spark = listings.sparkSession
     priced = placed_listings(listings).where("price > 0").select("id", "room_type", "price", "latitude", "longitude")
     folder = fresh_folder(spark, "priced-leaves")
     _in_leaves(priced.where("room_type IS NOT NULL"), radius_km, leaf_size).write.parquet(folder)
     points = spark.read.parquet(folder)
-    pairs = _leaf_pairs(points, radius_km)
+    folder = fresh_folder(spark, "leaf-pairs")
+    _leaf_pairs(points, radius_km).write.parquet(folder)
+    pairs = spark.read.parquet(folder)
+    cut = pairs.where("NOT whole")
+    # These few bytes per leaf stand for very many distances, which Spark can't tell when it sizes its tasks.
+    tasks = 1 + (cut.agg(F.sum("distances")).first()[0] or 0) // DISTANCES_PER_TASK
 
     entry = F.struct("price", "n")
     of_leaf = points.groupBy(F.col("leaf").alias("other"), "price").agg(F.count(F.lit(1)).alias("n"))
@@ -119,11 +129,12 @@ def comparable_prices(listings: DataFrame, radius_km: float = 1.0, leaf_size: in
     )
     others = points.select(
         F.col("leaf").alias("other"), "price", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon"))
+    around = cut.join(others, "other").select("leaf", "price", "_lat", "_lon").repartition(tasks, "leaf")
     distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lon"))
     single = (
-        pairs.where("NOT whole").join(points.drop("price"), "leaf").join(others, "other").where(distance <= radius_km)
-        .groupBy("id", "price").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("id").agg(F.collect_list(entry).alias("single"))
+        around.join(points.drop("price"), "leaf").where(distance <= radius_km)
+        .groupBy("leaf", "id", "price").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("leaf", "id").agg(F.collect_list(entry).alias("single")).drop("leaf")
     )
     none = F.array().cast(_COUNTS)
     # A listing is always among those found around it, and is taken off again.

@@ -4,10 +4,13 @@ limits ahead of every shuffle."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from table_folders import tables
 from staylens import queries
+from staylens.plans import comparables
 
 PYTHON_ALLOWED = {"city_spelling_variants"}
 SKIP = {"ingest_run", "rental_reports_run", "neighbourhood_assignment_run", "amenities_by_neighbourhood_run", "alternatives_run"}
@@ -62,3 +65,13 @@ def test_single_anchor_search_is_one_scan_with_a_map_side_top_n(spark, folder):
 def test_nights_are_summed_per_listing_and_never_broadcast(spark, folder):
     text = plan(queries.neighbourhood_occupancy(spark, folder))
     assert "SortMergeJoin [listing_id" in text
+
+
+@pytest.mark.parametrize("name, module, limit", [
+    ("comparable_prices", comparables, "DISTANCES_PER_TASK")])
+def test_tasks_grow_with_the_pairs_of_crowded_places(spark, folder, monkeypatch, name, module, limit):
+    expected = getattr(queries, name)(spark, folder).collect()
+    monkeypatch.setattr(module, limit, 10)
+    found = getattr(queries, name)(spark, folder)
+    assert max(map(int, re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan(found)))) > 1
+    assert sorted(found.collect()) == sorted(expected)
