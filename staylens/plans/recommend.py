@@ -20,11 +20,15 @@ from ..functions.geo import haversine_km
 from ..functions.numeric import exact_decimal
 from ..operators.proximity import with_home_cell, with_nearby_cells
 from ..operators.ranking import top_n_per_group
+from ..sources.workspace import fresh_folder
 from .income import booked_listings_on_date
 from .sqltext import CURRENT_CTE, HAVERSINE_SQL
 
 MAP_COLUMNS = ["id", "name", "price", "beds", "square_feet", "latitude", "longitude"]
 
+#: Pairs of nearby listings that one task ranks, about: its memory grows with them.
+PAIRS_PER_TASK = 4_000_000
+
 _ANCHOR_COLUMNS = ["id", "room_type", "price", "latitude", "longitude", "amenities"]
 
 
@@ -148,23 +152,29 @@ def alternatives_for_all_listings(listings: DataFrame, x_percent: float = 10, ra
     Anchors are replicated to the grid cells around them and candidates sit in
     their home cell; the equi-join on (room_type, band, cell) yields only
     nearby pairs, and the partial window limit keeps n rows per anchor before
-    the final shuffle.
+    the final shuffle. The anchors of a crowded cell are dealt to several slots, each of
+    which meets all candidates of the cell, so that no task ranks more than a bounded
+    number of pairs. The usable listings are written to the shared work folder once.
     """
+    spark, folder = listings.sparkSession, fresh_folder(listings.sparkSession, "placed-listings")
     usable = listings.where(F.col("price").isNotNull() & usable_coordinates(F.col("latitude"), F.col("longitude")))
+    usable.select(*_ANCHOR_COLUMNS).write.parquet(folder)
+    usable = spark.read.parquet(folder)
     chosen = usable if anchor_ids is None else usable.join(anchor_ids.select("id"), "id", "left_semi")
     anchors = with_nearby_cells(
-        chosen.select(*[F.col(c).alias("a_" + c) for c in _ANCHOR_COLUMNS]), "a_latitude", "a_longitude", radius_km
-    )
-    cands = with_home_cell(
-        usable.select("id", "room_type", "price", "latitude", "longitude", "amenities"), "latitude", "longitude", radius_km
-    )
-    pairs = cands.join(
-        anchors,
-        (cands["room_type"] == anchors["a_room_type"])
-        & (cands["band"] == anchors["band"])
-        & (cands["cell"] == anchors["cell"])
-        & (cands["id"] != anchors["a_id"]),
-    ).withColumn(
+        chosen.select("room_type", *[F.col(c).alias("a_" + c) for c in _ANCHOR_COLUMNS if c != "room_type"]),
+        "a_latitude", "a_longitude", radius_km)
+    cands = with_home_cell(usable, "latitude", "longitude", radius_km)
+
+    tile = ["room_type", "band", "cell"]
+    met = anchors.groupBy(*tile).agg(F.count(F.lit(1)).alias("_anchors")).join(
+        cands.groupBy(*tile).agg(F.count(F.lit(1)).alias("_cands")), tile)
+    slots = met.select(*tile, F.ceil(F.col("_anchors") * F.col("_cands") / PAIRS_PER_TASK).alias("_slots"))
+    tasks = 2 + (met.agg(F.sum(F.col("_anchors") * F.col("_cands"))).first()[0] or 0) // PAIRS_PER_TASK
+    dealt = anchors.join(slots, tile).withColumn("_slot", F.pmod(F.xxhash64("a_id"), F.col("_slots"))).drop("_slots")
+    copies = cands.join(slots, tile).withColumn("_slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slots") - 1)))
+    # A few bytes of listings stand for very many pairs, which Spark can't tell when it sizes its tasks.
+    pairs = dealt.repartition(tasks, *tile, "_slot").join(copies, [*tile, "_slot"]).where(F.col("id") != F.col("a_id")).withColumn(
         "distance", haversine_km(F.col("a_latitude"), F.col("a_longitude"), F.col("latitude"), F.col("longitude"))
     )
     ceiling = F.col("price") * 100 <= F.col("a_price") * (F.lit(100) + exact_decimal(x_percent))

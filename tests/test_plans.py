@@ -10,7 +10,7 @@ import pytest
 
 from table_folders import tables
 from staylens import queries
-from staylens.plans import comparables
+from staylens.plans import comparables, recommend
 
 PYTHON_ALLOWED = {"city_spelling_variants"}
 SKIP = {"ingest_run", "rental_reports_run", "neighbourhood_assignment_run", "amenities_by_neighbourhood_run", "alternatives_run"}
@@ -68,7 +68,7 @@ def test_nights_are_summed_per_listing_and_never_broadcast(spark, folder):
 
 
 @pytest.mark.parametrize("name, module, limit", [
-    ("comparable_prices", comparables, "DISTANCES_PER_TASK")])
+    ("comparable_prices", comparables, "DISTANCES_PER_TASK"), ("alternatives_for_all_listings", recommend, "PAIRS_PER_TASK")])
 def test_tasks_grow_with_the_pairs_of_crowded_places(spark, folder, monkeypatch, name, module, limit):
     expected = getattr(queries, name)(spark, folder).collect()
     monkeypatch.setattr(module, limit, 10)
