@@ -85,6 +85,14 @@ def test_pages_with_very_many_sections():
     assert time.monotonic() - started < 60
 
 
+def test_long_pages_are_aligned_like_short_ones():
+    for size in (20, 400):
+        posts = ["".join(f"<div class='post'><p>Post {at} of {n}</p></div>" for at in range(size + n)) for n in range(3)]
+        box = "<div class='post'><ul><li>Shop</ul></div>"
+        texts = page_text.extract_texts([page(f"<div class='text'>{body}{box}</div>") for body in posts])
+        assert texts == ["\n".join(f"Post {at} of {n}" for at in range(size + n)) for n in range(3)]
+
+
 def test_constant_blocks_beside_varying_ones_are_template():
     blocks = "<ul><li>Start<li>Shop</ul><p class='info'>We have moved.</p><p>Story #</p><p>More #"
     for tag in ("div", "article"):
