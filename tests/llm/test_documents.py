@@ -220,6 +220,16 @@ def test_parity_bits_differ_at_most_where_sets_do():
         assert sum(int(x).bit_count() for x in (a ^ b).view(np.uint64)) <= len(one) + len(other)
 
 
+def test_documents_ask_several_members_of_a_group(spark):
+    # Document 9 shares a shingle with each of five members of one group.
+    rows = [(shingle, doc, (100, 100, 100, 4)) for shingle in range(5) for doc in (shingle, 9)]
+    entries = spark.createDataFrame(rows, "shingle long, class long, reach struct<low: int, high: int, left: int, matches: int>")
+    roots = spark.createDataFrame([(doc, 0) for doc in range(1, 5)], "node long, root long")
+    apart = shingle_join._entries_apart(entries, roots, 1)
+    asked = shingle_join._pairs_with_leaders(apart, 80, 4).where("a = 9").collect()
+    assert len({row["b"] for row in asked}) == 4 and {row["b"] for row in asked} <= set(range(5))
+
+
 def test_groups_of_near_misses_match_brute_force(spark):
     # Made up for the test: variants of one text, most of which share just under four fifths of their shingles.
     rng = np.random.default_rng(9)
