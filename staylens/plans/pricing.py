@@ -42,10 +42,11 @@ def price_at_stay(reviews: DataFrame, price_history: DataFrame, listings: DataFr
     That is the newest price seen on or before the stay, or else the oldest one after
     it; then ``priced_on`` lies after ``date``. Both are NULL for listings never seen with a price. A listing
     has at most one price a day, so its list stays short, and the reviews meet it in
-    one equi-join, a much-reviewed listing's spread over several tasks.
+    one equi-join, a much-reviewed listing's spread over several tasks. The lists are sorted and
+    merged with the stays: small as their files are, unpacked they are too large to be held by every task.
     """
     stays = distinct_reviews(reviews, ["listing_id", "reviewer_id", "date"])
-    priced = spread_join(stays, sightings(price_history, listings), "listing_id", spread_by="id", how="left")
+    priced = spread_join(stays.hint("merge"), sightings(price_history, listings), "listing_id", spread_by="id", how="left")
     before = F.filter("seen", lambda sighting: sighting["priced_on"] <= F.col("date"))
     at = F.coalesce(F.get(before, F.size(before) - 1), F.get("seen", F.lit(0)))
     return priced.withColumn("at", at).select("id", "listing_id", "reviewer_id", "date", "at.priced_on", "at.price")

@@ -106,6 +106,8 @@ def test_price_at_stay_on_hand_worked_rows(spark):
     assert found == {
         10: (day(2015, 1, 1), 120), 11: (day(2015, 1, 1), 120), 12: (day(2015, 4, 1), 0), 13: (day(2016, 1, 1), 80),
         14: (None, None), 15: (None, None)}
+    plan = pricing.price_at_stay(reviews, history, listings)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan  # no task holds the prices of all listings
 
 
 def test_nearest_edge_is_found_at_any_distance(spark):
