@@ -12,7 +12,7 @@ from compare import diff, spark_rows
 from table_folders import tables
 from staylens import jobs, queries
 from staylens.plans import ingest, market, stays
-from staylens.refresh import TypedTables, city_market, merge_delivery
+from staylens.refresh import MOST_PARTS, TypedTables, city_market, merge_delivery
 from staylens.sources.delimited import read_report
 from staylens.sources.tables import RentalTables
 
@@ -86,6 +86,24 @@ def test_a_delivery_writes_only_the_buckets_it_touches(spark, scratch_dir):
         assert getattr(second, name).count() == getattr(first, name).count()
 
 
+def test_a_delivery_writes_only_new_reviews(spark, scratch_dir):
+    raw = RentalTables.read(spark, tables("sf0.001"))
+    out = os.path.join(scratch_dir, f"refresh-{uuid.uuid4().hex}")
+    stored = merge_delivery(spark, raw, f"{out}/v0", buckets=1)
+    before = stored.reviews.count()
+    some = raw.reviews.limit(5)
+    for step in range(1, MOST_PARTS + 1):
+        # One made-up review is new; it comes twice, and without a name.
+        new = some.limit(1).withColumns({"id": F.lit(-step).cast("long"), "reviewer_name": F.lit(None).cast("string")})
+        delivery = RentalTables(listings=raw.listings.limit(0), reviews=some.unionByName(new).unionByName(new), calendar=raw.calendar.limit(0))
+        stored = merge_delivery(spark, delivery, f"{out}/v{step}", stored)
+        written = spark.read.parquet(f"{out}/v{step}/reviews").count()
+        # Once a bucket lies in many folders, it is written anew as one.
+        assert written == (1 if step < MOST_PARTS else before + step)
+        assert stored.reviews.count() == stored.reviews.distinct().count() == before + step
+    assert [len(parts) for parts in stored.folders["reviews"].values()] == [1]
+
+
 def test_tables_of_an_ingest_are_put_in_buckets_by_the_first_merge(spark, scratch_dir):
     raw = RentalTables.read(spark, tables("sf0.001"))
     out = os.path.join(scratch_dir, f"refresh-{uuid.uuid4().hex}")
