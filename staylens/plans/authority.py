@@ -29,14 +29,17 @@ def listing_authority(listings: DataFrame, links: DataFrame, follow: float = 0.8
     add up to 1, each within ``tolerance`` of its exact value in relative terms.
 
     Two listings are never paired: a step adds up the listings of each guest and passes the sums
-    back, so a guest who stayed everywhere costs one row per stay. Steps are taken by
-    Chebyshev's rule, which needs about a quarter of the plain number. Each one is written to the
-    shared work folder, so a lost executor costs one step.
+    back, so a guest who stayed everywhere costs one row per stay. Guests lead as often from one
+    listing to another as back, which lets conjugate gradients choose the steps: each one passes all
+    stays twice, and few are needed. Each one is written to the shared work folder, so a lost executor
+    costs one step.
     """
     spark = listings.sparkSession
     every = listings.select(F.col("id").alias("listing_id"))
-    linked = links.groupBy("listing_id").agg(
-        F.count(F.lit(1)).alias("linking_guests"), F.sum("weight").alias("_own"))
+    folder = fresh_folder(spark, "authority")
+    links.groupBy("listing_id").agg(
+        F.count(F.lit(1)).alias("linking_guests"), F.sum("weight").alias("_own")).write.parquet(folder)
+    linked = spark.read.parquet(folder)
     total = every.count()
     found = linked.agg(F.count(F.lit(1)), F.sum("linking_guests")).first()
     if not total or not found[0]:
@@ -45,28 +48,34 @@ def listing_authority(listings: DataFrame, links: DataFrame, follow: float = 0.8
     # What every listing gets from jumps. Those without links get nothing else, so it is known from the start.
     jumps = (1 - follow) / (total - follow * (total - found[0]))
     share = 1 - jumps * (total - found[0])
-    # ``rate`` is a listing's score per linking guest: what each of these guests carries on.
-    start = F.lit(share / found[1])
-    state, step, pace = linked.withColumn("rate", start).withColumn("_before", start), 0, 1.0
+    # ``rate`` is a listing's score per linking guest: what each of these guests carries on. ``_off`` is how
+    # much one more step of the walk would change it, known from the start while all rates are equal.
+    start = share / found[1]
+    state = linked.select(
+        "*", F.lit(start).alias("rate"), (F.lit(jumps) / F.col("linking_guests") - (1 - follow) * start).alias("_off"))
+    state, before = state.withColumn("_way", F.col("_off")), None
+    moved = F.col("rate") + F.col("_off")
     while True:
-        carried = spread_join(links, state.select("listing_id", "rate"), "listing_id", spread_by="reviewer_id")
-        sums = carried.groupBy("reviewer_id").agg(F.sum("rate").alias("_carried"))
-        led = links.join(sums, "reviewer_id").groupBy("listing_id").agg(F.sum(F.col("weight") * F.col("_carried")).alias("_led"))
-        followed = (F.col("_led") - F.col("_own") * F.col("rate")) * follow
-        moved = state.join(led, "listing_id").withColumn("_next", (followed + jumps) / F.col("linking_guests"))
-        folder = fresh_folder(spark, "authority")
-        moved.drop("_led").write.parquet(folder)
-        moved = spark.read.parquet(folder)
-        off, least, reached = moved.agg(
-            F.max(F.abs(F.col("_next") - F.col("rate"))), F.min("_next"), F.sum(F.col("_next") * F.col("linking_guests"))).first()
+        off, least, reached, size = state.agg(
+            F.max(F.abs("_off")), F.min(moved), F.sum(moved * F.col("linking_guests")),
+            F.sum(F.col("_off") * F.col("_off") * F.col("linking_guests"))).first()
         # A step shrinks the largest error of a rate to ``follow`` of it, which bounds what is left.
         if off * follow / (1 - follow) <= tolerance / 2 * least:
             break
-        step += 1
-        pace = 1.0 if step == 1 else 1 / (1 - follow ** 2 / 2) if step == 2 else 1 / (1 - pace * follow ** 2 / 4)
-        ahead = (F.col("_next") - F.col("_before")) * pace + F.col("_before")
-        state = moved.select("listing_id", "linking_guests", "_own", ahead.alias("rate"), F.col("rate").alias("_before"))
-    scores = moved.select("listing_id", "linking_guests", (F.col("_next") * F.col("linking_guests") * (share / reached)).alias("score"))
+        if before:
+            state = state.withColumn("_way", F.col("_off") + F.col("_way") * (size / before))
+        carried = spread_join(links, state.select("listing_id", "_way"), "listing_id", spread_by="reviewer_id")
+        sums = carried.groupBy("reviewer_id").agg(F.sum("_way").alias("_carried"))
+        led = links.join(sums, "reviewer_id").groupBy("listing_id").agg(F.sum(F.col("weight") * F.col("_carried")).alias("_led"))
+        followed = (F.col("_led") - F.col("_own") * F.col("_way")) * follow / F.col("linking_guests")
+        folder = fresh_folder(spark, "authority")
+        state.join(led, "listing_id").withColumn("_kept", F.col("_way") - followed).drop("_led").write.parquet(folder)
+        state = spark.read.parquet(folder)
+        length = size / state.agg(F.sum(F.col("_way") * F.col("_kept") * F.col("linking_guests"))).first()[0]
+        state = state.withColumn("rate", F.col("rate") + F.col("_way") * length).withColumn(
+            "_off", F.col("_off") - F.col("_kept") * length).drop("_kept")
+        before = size
+    scores = state.select("listing_id", "linking_guests", (moved * F.col("linking_guests") * (share / reached)).alias("score"))
     return every.join(scores, "listing_id", "left").select(
         F.col("listing_id").alias("id"), F.coalesce("linking_guests", F.lit(0).cast("bigint")).alias("linking_guests"),
         F.coalesce("score", F.lit(jumps)).alias("score"))

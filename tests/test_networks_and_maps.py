@@ -54,6 +54,18 @@ def test_authority_equals_the_dense_solution(spark):
         assert math.isclose(row["score"], score, rel_tol=2e-5)
 
 
+def test_authority_takes_few_steps_through_all_stays(spark, monkeypatch):
+    rng, folders, fresh = random.Random(5), [], authority.fresh_folder
+    stays = sorted({(rng.randrange(40), guest) for guest in range(400) for _ in range(4)})
+    monkeypatch.setattr(authority, "fresh_folder", lambda *args: folders.append(fresh(*args)) or folders[-1])
+    guests = spark.createDataFrame(stays, "listing_id long, reviewer_id long")
+    listings = spark.range(40)
+    found = authority.listing_authority(listings, authority.linking_stays(guests)).collect()
+    expected = exact_scores(range(40), stays)
+    assert all(math.isclose(row["score"], expected[row["id"]][1], rel_tol=2e-5) for row in found)
+    assert len(folders) <= 10  # each step writes one
+
+
 def test_authority_without_shared_guests_is_even(spark):
     listings = spark.createDataFrame([(1,), (2,)], "id long")
     guests = spark.createDataFrame([(1, 10), (2, 11)], "listing_id long, reviewer_id long")
