@@ -10,6 +10,7 @@ that it scales with the number of anchors.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Row
@@ -27,7 +28,7 @@ from .sqltext import CURRENT_CTE, HAVERSINE_SQL
 MAP_COLUMNS = ["id", "name", "price", "beds", "square_feet", "latitude", "longitude"]
 
 #: Pairs of nearby listings that one task ranks, about: its memory grows with them.
-PAIRS_PER_TASK = 4_000_000
+PAIRS_PER_TASK = 2_000_000
 
 _ANCHOR_COLUMNS = ["id", "room_type", "price", "latitude", "longitude", "amenities"]
 
@@ -152,9 +153,10 @@ def alternatives_for_all_listings(listings: DataFrame, x_percent: float = 10, ra
     Anchors are replicated to the grid cells around them and candidates sit in
     their home cell; the equi-join on (room_type, band, cell) yields only
     nearby pairs, and the partial window limit keeps n rows per anchor before
-    the final shuffle. The anchors of a crowded cell are dealt to several slots, each of
-    which meets all candidates of the cell, so that no task ranks more than a bounded
-    number of pairs. The usable listings are written to the shared work folder once.
+    the final shuffle. In a crowded cell, anchors and candidates are both dealt to blocks of
+    bounded size, and every two blocks meet once. Many such meetings make up one task's work,
+    so tasks stay alike however crowded the cells are, and a listing is copied once for every
+    block it meets. The usable listings are written to the shared work folder once.
     """
     spark, folder = listings.sparkSession, fresh_folder(listings.sparkSession, "placed-listings")
     usable = listings.where(F.col("price").isNotNull() & usable_coordinates(F.col("latitude"), F.col("longitude")))
@@ -169,12 +171,22 @@ def alternatives_for_all_listings(listings: DataFrame, x_percent: float = 10, ra
     tile = ["room_type", "band", "cell"]
     met = anchors.groupBy(*tile).agg(F.count(F.lit(1)).alias("_anchors")).join(
         cands.groupBy(*tile).agg(F.count(F.lit(1)).alias("_cands")), tile)
-    slots = met.select(*tile, F.ceil(F.col("_anchors") * F.col("_cands") / PAIRS_PER_TASK).alias("_slots"))
+    block = max(math.isqrt(PAIRS_PER_TASK) // 4, 1)
+    blocks = met.select(*tile, *(F.ceil(F.col(side) / block).alias(side) for side in ("_anchors", "_cands")))
     tasks = 2 + (met.agg(F.sum(F.col("_anchors") * F.col("_cands"))).first()[0] or 0) // PAIRS_PER_TASK
-    dealt = anchors.join(slots, tile).withColumn("_slot", F.pmod(F.xxhash64("a_id"), F.col("_slots"))).drop("_slots")
-    copies = cands.join(slots, tile).withColumn("_slot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_slots") - 1)))
+
+    def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        """Each row in its own block, once for every block of the other side.
+
+        Listings compress so well that Spark would send them all to every task if it weren't told to merge.
+        """
+        return rows.hint("merge").join(blocks, tile).withColumn(own, F.pmod(F.xxhash64(key), F.col(own))).withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
+
+    meeting = [*tile, "_anchors", "_cands"]
     # A few bytes of listings stand for very many pairs, which Spark can't tell when it sizes its tasks.
-    pairs = dealt.repartition(tasks, *tile, "_slot").join(copies, [*tile, "_slot"]).where(F.col("id") != F.col("a_id")).withColumn(
+    pairs = dealt(anchors, "a_id", "_anchors", "_cands").repartition(tasks, *meeting).join(
+        dealt(cands, "id", "_cands", "_anchors").hint("merge"), meeting).where(F.col("id") != F.col("a_id")).withColumn(
         "distance", haversine_km(F.col("a_latitude"), F.col("a_longitude"), F.col("latitude"), F.col("longitude"))
     )
     ceiling = F.col("price") * 100 <= F.col("a_price") * (F.lit(100) + exact_decimal(x_percent))

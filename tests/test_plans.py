@@ -7,6 +7,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_folders import tables
 from staylens import queries
@@ -75,3 +76,15 @@ def test_tasks_grow_with_the_pairs_of_crowded_places(spark, folder, monkeypatch,
     found = getattr(queries, name)(spark, folder)
     assert max(map(int, re.findall(r", (\d+)\), REPARTITION_BY_NUM", plan(found)))) > 1
     assert sorted(found.collect()) == sorted(expected)
+
+
+def test_tasks_rank_about_equally_many_pairs_of_a_crowded_place(spark, monkeypatch):
+    ranked, rank = [], recommend.top_n_per_group
+    monkeypatch.setattr(recommend, "PAIRS_PER_TASK", 400)
+    monkeypatch.setattr(recommend, "top_n_per_group", lambda pairs, *args: ranked.append(pairs) or rank(pairs, *args))
+    flats = spark.range(120).selectExpr(
+        "id", "'flat' AS room_type", "100.00BD AS price", "52.0D AS latitude", "4.0D AS longitude", "array('wifi') AS amenities")
+    assert recommend.alternatives_for_all_listings(flats).count() == 120 * 5
+    tasks = [row["count"] for row in ranked[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 120 * 119
+    assert max(tasks) < 2 * 400
