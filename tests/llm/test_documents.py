@@ -230,6 +230,27 @@ def test_documents_ask_several_members_of_a_group(spark):
     assert len({row["b"] for row in asked}) == 4 and {row["b"] for row in asked} <= set(range(5))
 
 
+def test_edge_of_a_large_group_is_not_compared_with_all_its_members(spark, monkeypatch):
+    # Made up for the test: variants of one text, most of which are similar only to the few with fewest changes.
+    rng = np.random.default_rng(10)
+    texts = []
+    for n in range(300):
+        words = [f"w{at}" for at in range(250)]
+        for at in rng.choice(np.arange(5, 245, 5), rng.choice([1, 2, 3, 4], p=[0.05, 0.15, 0.4, 0.4]), replace=False):
+            words[at] = f"own{n}x{at}"
+        texts.append(" ".join(words))
+    compare, compared = shingle_join.similar_pairs, []
+
+    def counting(texts, classes, pairs, *rest):
+        compared.append(pairs.count())
+        return compare(texts, classes, pairs, *rest)
+
+    monkeypatch.setattr(shingle_join, "similar_pairs", counting)
+    found = shingle_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [(row["n_shingles"], row["component_id"]) for row in found.orderBy("doc_id").collect()] == brute_force_groups(texts)
+    assert sum(compared) <= 10 * len(texts), compared
+
+
 def test_groups_of_near_misses_match_brute_force(spark):
     # Made up for the test: variants of one text, most of which share just under four fifths of their shingles.
     rng = np.random.default_rng(9)
